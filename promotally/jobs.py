@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from promotally.functions.phones import canonical_phone_key
-from promotally.plans import consolidation, qualification, regional, usage, weekly
+from promotally.plans import consolidation, insights, qualification, regional, usage, weekly
 from promotally.rules import DEFAULT_RULES
-from promotally.sources.tables import read_cities, read_event_types, read_feeds, read_table, read_usage
+from promotally.sources.tables import read_cities, read_event_types, read_feeds, read_usage
 
 
 def prepared_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -29,12 +29,6 @@ def canonical_masters(spark: SparkSession, root: str) -> DataFrame:
     return consolidation.master_subscribers(read_feeds(spark, root), canonical_phone_key)
 
 
-def details(spark: SparkSession, root: str) -> DataFrame:
-    """subscriber_details without the null-msisdn group, the input of the analyses."""
-    from pyspark.sql import functions as F
-    return subscriber_details(spark, root).where(F.col("msisdn").isNotNull())
-
-
 # Subscriber consolidation
 
 def consolidate_subscribers(spark: SparkSession, root: str) -> DataFrame:
@@ -180,5 +174,99 @@ def weekly_region_rank(spark: SparkSession, root: str) -> DataFrame:
     return regional.weekly_region_rank(regional_analysis_by_province(spark, root))
 
 
-def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+# Analyses
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return insights.threshold_sweep(subscriber_details(spark, root))
+
+
+def campaign_health(spark: SparkSession, root: str) -> DataFrame:
+    return insights.campaign_health(subscriber_details(spark, root))
+
+
+def age_profile(spark: SparkSession, root: str) -> DataFrame:
+    return insights.age_profile(subscriber_details(spark, root))
+
+
+def tenure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return insights.tenure_profile(subscriber_details(spark, root))
+
+
+def usage_mix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.usage_mix(subscriber_details(spark, root))
+
+
+def revenue_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return insights.revenue_distribution(subscriber_details(spark, root))
+
+
+def value_segments(spark: SparkSession, root: str) -> DataFrame:
+    return insights.value_segments(subscriber_details(spark, root))
+
+
+def value_segments_approx(spark: SparkSession, root: str) -> DataFrame:
+    return insights.value_segments_approx(subscriber_details(spark, root))
+
+
+def high_value_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return insights.high_value_by_region(subscriber_details(spark, root))
+
+
+def regional_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    return insights.regional_opportunity(subscriber_details(spark, root))
+
+
+def qualification_journey(spark: SparkSession, root: str) -> DataFrame:
+    return insights.qualification_journey(prepared_usage(spark, root))
+
+
+def target_list(spark: SparkSession, root: str) -> DataFrame:
+    return insights.target_list(subscriber_details(spark, root))
+
+
+def top_spenders_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return insights.top_spenders_weekly(subscriber_details(spark, root))
+
+
+def subscriber_region_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return insights.subscriber_region_weekly(subscriber_details(spark, root))
+
+
+def source_system_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return insights.source_system_weekly(subscriber_details(spark, root))
+
+
+def weekly_event_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.weekly_event_type_mix(prepared_usage(spark, root), read_event_types(spark, root))
+
+
+def city_weekly_usage(spark: SparkSession, root: str) -> DataFrame:
+    return insights.city_weekly_usage(prepared_usage(spark, root), read_cities(spark, root))
+
+
+def subscriber_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return insights.subscriber_lifetime_value(prepared_usage(spark, root), masters(spark, root))
+
+
+def qualification_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return insights.qualification_streaks(subscriber_details(spark, root))
+
+
+def qualifier_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return insights.qualifier_cohort_retention(subscriber_details(spark, root))
+
+
+def dormant_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    return insights.dormant_subscribers(prepared_usage(spark, root), masters(spark, root))
+
+
+def unknown_number_usage(spark: SparkSession, root: str) -> DataFrame:
+    return insights.unknown_number_usage(prepared_usage(spark, root), masters(spark, root))
+
+
+def approx_weekly_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_weekly_subscribers(prepared_usage(spark, root))
+
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_revenue_quantiles(subscriber_details(spark, root))
