@@ -7,14 +7,22 @@ lazy plans; nothing runs until the caller writes or collects the result.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from promotally.functions.phones import canonical_phone_key
-from promotally.plans import consolidation, insights, qualification, regional, usage, weekly
+from promotally.plans import clusters, consolidation, insights, publish, qualification, regional, usage, weekly
+from promotally.session import work_path
 from promotally.rules import DEFAULT_RULES
-from promotally.sources.tables import read_cities, read_event_types, read_feeds, read_usage
+from promotally.sources.tables import RAW_SCHEMAS, read_cities, read_event_types, read_feeds, read_table, read_usage
+
+
+def output_area(spark: SparkSession, job: str, root: str) -> str:
+    """Folder below the shared work area for one job's outputs over one data root."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, job, tag)
 
 
 def prepared_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -270,3 +278,35 @@ def approx_weekly_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return insights.approx_revenue_quantiles(subscriber_details(spark, root))
+
+
+def behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.behaviour_clusters(subscriber_details(spark, root))
+
+
+# Profiles and publishing
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return publish.column_profile({name: read_table(spark, root, name) for name in RAW_SCHEMAS})
+
+
+def refresh_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return publish.refresh_campaign(spark, root, output_area(spark, "refresh_campaign", root))
+
+
+def load_campaign_tables(spark: SparkSession, root: str) -> DataFrame:
+    return publish.load_campaign_tables(spark, root, output_area(spark, "campaign_tables", root))
+
+
+def export_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
+    return publish.export_analysis_tables(spark, root, output_area(spark, "exports", root))
+
+
+def cluster_usage_table(spark: SparkSession, root: str) -> DataFrame:
+    return publish.cluster_usage_table(spark, prepared_usage(spark, root), "usage_clustered",
+                                       output_area(spark, "usage_clustered", root))
+
+
+def incremental_usage_load(spark: SparkSession, root: str) -> DataFrame:
+    area = output_area(spark, "usage_batches", root)
+    return publish.incremental_usage_load(spark, read_usage(spark, root), f"{area}/table", f"{area}/loaded")
