@@ -190,7 +190,8 @@ def value_segments_approx(details: DataFrame, accuracy: int = 10000) -> DataFram
 def high_value_by_region(details: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Per region: subscribers, those with a week at or above the revenue quantile, and share."""
     known = known_numbers(details)
-    cutoff = exact_quantile(known, [], "weekly_revenue", quantile, name="cutoff").scalar()
+    found = exact_quantile(known, [], "weekly_revenue", quantile, name="cutoff").first()
+    cutoff = F.lit(found[0] if found else None).cast("double")
     high = F.when(F.col("weekly_revenue").cast("double") >= cutoff, F.col("msisdn"))
     return known.groupBy(_region().alias("region")).agg(
         F.count_distinct("msisdn").alias("subscribers"),
@@ -214,7 +215,10 @@ def regional_opportunity(details: DataFrame) -> DataFrame:
         F.sum("weekly_revenue").cast(MONEY).alias("revenue"),
         F.count_if(_qualifies()).alias("qualifying_weeks")
     ).withColumn("qualification_rate", F.col("qualifying_weeks") * 100.0 / F.col("subscriber_weeks"))
-    best = per_region.agg(F.max(F.struct("qualification_rate", "qualifying_weeks", "subscriber_weeks"))).scalar()
+    top = per_region.agg(F.max(F.struct("qualification_rate", "qualifying_weeks", "subscriber_weeks"))).first()[0]
+    best = {"qualification_rate": F.lit(top[0] if top else None).cast("double"),
+            "qualifying_weeks": F.lit(top[1] if top else None).cast("bigint"),
+            "subscriber_weeks": F.lit(top[2] if top else None).cast("bigint")}
     needed = ceil_div(best["qualifying_weeks"] * F.col("subscriber_weeks"), best["subscriber_weeks"])
     return per_region.select(
         "region", "subscriber_weeks", "revenue",
@@ -330,7 +334,7 @@ def _week_number(week: Column) -> Column:
 
 def qualification_streaks(details: DataFrame) -> DataFrame:
     """Per qualifying number: qualifying weeks, longest run of consecutive weeks, and current run."""
-    latest = details.agg(F.max("week_start")).scalar()
+    latest = F.lit(details.agg(F.max("week_start")).first()[0]).cast("date")
     by_number = Window.partitionBy("msisdn").orderBy("week_start")
     q = known_numbers(details).where(_qualifies()).select("msisdn", "week_start") \
         .withColumn("_run", _week_number(F.col("week_start")) - F.row_number().over(by_number))
@@ -346,7 +350,7 @@ def qualification_streaks(details: DataFrame) -> DataFrame:
 
 def qualifier_cohort_retention(details: DataFrame) -> DataFrame:
     """Cohorts by first qualifying week and the share qualifying again each later week."""
-    last = details.agg(F.max("week_start")).scalar()
+    last = F.lit(details.agg(F.max("week_start")).first()[0]).cast("date")
     q = known_numbers(details).where(_qualifies()).select("msisdn", "week_start")
     cohorts = q.groupBy("msisdn").agg(F.min("week_start").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -365,7 +369,8 @@ def qualifier_cohort_retention(details: DataFrame) -> DataFrame:
 def dormant_subscribers(prepared: DataFrame, master: DataFrame) -> DataFrame:
     """Masters with no usage in the latest week, with the last week they were active."""
     usage = timed(prepared)
-    latest = week_start(usage.agg(F.max("usage_event_date_time")).scalar())
+    latest = week_start(F.lit(usage.agg(F.max("usage_event_date_time").cast("string")).first()[0])
+                        .cast("timestamp_ntz"))
     activity = usage.select(numeric_key(F.col("msisdn")).alias("_key"), "week_start") \
         .where(F.col("_key").isNotNull()) \
         .groupBy("_key").agg(F.max("week_start").alias("last_active_week"))

@@ -8,14 +8,14 @@ are then joined to the master for their names.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promotally.functions.amounts import MONEY
 from promotally.functions.phones import canonical_digits, numeric_key
-from promotally.plans.usage import calendar_week_window, trailing_window
+from promotally.plans.usage import calendar_week_window, latest_time, trailing_window
 from promotally.rules import DEFAULT_RULES, Rules
 
 REPORT_COLUMNS = ("first_name", "last_name", "msisdn", "total_weekly_revenue",
@@ -90,17 +90,14 @@ def unmatched_qualifiers(prepared: DataFrame, master: DataFrame, rules: Rules =
         .where(~F.col("_matched")).select("msisdn", "total_weekly_revenue")
 
 
-def _yyyymmdd(value) -> F.Column:
-    return F.coalesce(F.date_format(value, "yyyyMMdd"), F.lit("Unknown"))
-
-
 def qualification_report_summary(prepared: DataFrame, master: DataFrame, report_date: date,
                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: run date, window ends, qualifiers, their revenue, named and unmatched qualifiers."""
-    t = F.col("usage_event_date_time")
-    hi = prepared.agg(F.max(t)).scalar()
-    window = trailing_window(prepared, rules.window_days)
+    hi = latest_time(prepared)
+    window = trailing_window(prepared, rules.window_days, end=hi)
     report = _name_report(qualifiers(window, rules), master, True)
+    start = (hi - timedelta(days=rules.window_days)).strftime("%Y%m%d") if hi else "Unknown"
+    end = hi.strftime("%Y%m%d") if hi else "Unknown"
     return report.agg(
         F.count(F.lit(1)).alias("qualifiers"),
         F.coalesce(F.sum("total_weekly_revenue"), F.lit(0)).cast(MONEY).alias("qualified_revenue"),
@@ -108,6 +105,5 @@ def qualification_report_summary(prepared: DataFrame, master: DataFrame, report_
         F.count_distinct(F.when(~F.col("_matched"), F.col("msisdn"))).alias("missing_from_master"),
     ).select(
         F.lit(report_date.strftime("%Y%m%d")).alias("report_date"),
-        _yyyymmdd(hi - F.make_dt_interval(F.lit(rules.window_days))).alias("window_start"),
-        _yyyymmdd(hi).alias("window_end"),
+        F.lit(start).alias("window_start"), F.lit(end).alias("window_end"),
         "qualifiers", "qualified_revenue", "named_qualifiers", "missing_from_master")

@@ -2,12 +2,14 @@
 
 prepare_usage turns raw lines into the typed table every product reads: phone digits,
 exact decimal revenue and one elected time layout. The layout is elected over the whole
-table by a single aggregate that Spark runs as a scalar subquery; the cleaning itself is
-a narrow projection, so it runs in the scan's stage without any shuffle.
+table by a single aggregate whose one-number result enters the plan as a literal; the
+cleaning itself is a narrow projection, so it runs in the scan's stage without a shuffle.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +65,19 @@ def _cleaned(usage: DataFrame, time: Column) -> DataFrame:
         "source_file", "loaded_at")
 
 
-def elected_time(usage: DataFrame) -> Column:
-    """Event time read with the layout elected over the whole of usage (scalar subquery)."""
-    elected = pattern_counts(usage).select(elected_position().alias("e")).scalar()
-    return parse_time_elected(F.col("usage_event_date_time"), elected)
+def elect_time_pattern(usage: DataFrame) -> int | None:
+    """Position of the layout elected over the whole of usage, from one aggregate pass."""
+    return pattern_counts(usage).select(elected_position()).first()[0]
+
+
+def elected_time(usage: DataFrame, elected: int | None = None) -> Column:
+    """Event time read with the layout elected over the whole of usage.
+
+    The election is one small aggregate; its result enters the plan as a literal, so the
+    parse reduces to the single elected layout.
+    """
+    position = elect_time_pattern(usage) if elected is None else elected
+    return parse_time_elected(F.col("usage_event_date_time"), F.lit(position).cast("int"))
 
 
 def prepare_usage(usage: DataFrame) -> DataFrame:
@@ -93,24 +104,36 @@ def usage_time_bounds(prepared: DataFrame) -> DataFrame:
                         F.count_if(t.isNull()).alias("untimed_rows"))
 
 
-def trailing_window(prepared: DataFrame, days: int = 6, end: Column | None = None) -> DataFrame:
+def latest_time(prepared: DataFrame):
+    """The latest event time (a naive datetime), or None when no row has a time."""
+    return prepared.agg(F.max("usage_event_date_time")).first()[0]
+
+
+def ntz(value) -> Column:
+    """A timestamp_ntz literal for a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def trailing_window(prepared: DataFrame, days: int = 6, end=None) -> DataFrame:
     """Rows with end - days <= time <= end, end being the latest time unless given.
 
-    Every row is kept when no row has a time. The latest time is a scalar subquery; pass
-    a literal end to let the filter prune partitions of a date-partitioned table.
+    Every row is kept when no row has a time. The bounds enter the plan as literals, so
+    on a date-partitioned table the filter also prunes partitions.
     """
-    t = F.col("usage_event_date_time")
-    hi = end if end is not None else prepared.agg(F.max(t)).scalar()
-    low = hi - F.make_dt_interval(F.lit(days))
-    return prepared.where(hi.isNull() | t.between(low, hi))
+    hi = latest_time(prepared) if end is None else end
+    if hi is None:
+        return prepared
+    return prepared.where(F.col("usage_event_date_time").between(ntz(hi - timedelta(days=days)), ntz(hi)))
 
 
 def calendar_week_window(prepared: DataFrame) -> DataFrame:
     """Rows in the Monday-to-Sunday week that contains the latest time (all rows without times)."""
+    hi = latest_time(prepared)
+    if hi is None:
+        return prepared
+    monday = datetime.combine(hi.date() - timedelta(days=hi.weekday()), datetime.min.time())
     t = F.col("usage_event_date_time")
-    hi = prepared.agg(F.max(t)).scalar()
-    monday = week_start(hi).cast("timestamp_ntz")
-    return prepared.where(hi.isNull() | ((t >= monday) & (t < monday + F.make_dt_interval(F.lit(7)))))
+    return prepared.where((t >= ntz(monday)) & (t < ntz(monday + timedelta(days=7))))
 
 
 def phone_number_forms(usage: DataFrame) -> DataFrame:
