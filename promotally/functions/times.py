@@ -94,5 +94,5 @@ def week_start(ts: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """end minus start in microseconds, without reference to any time zone."""
+    """end minus start in microseconds, independent of any time zone."""
     return F.timestamp_diff("MICROSECOND", start, end)

@@ -62,7 +62,7 @@ def weekly_qualification_report(prepared: DataFrame, master: DataFrame,
     """Qualifiers of the trailing window with names, region, SMS quantity and voice calls.
 
     Names come from the master whose phone number, written in decimal, equals the msisdn
-    text exactly; national '0…' numbers therefore stay unnamed, as in the original report.
+    text exactly; national '0…' numbers therefore stay unnamed in this report.
     """
     window = trailing_window(prepared, rules.window_days)
     return _name_report(qualifiers(window, rules), master, True).select(*REPORT_COLUMNS)

@@ -79,7 +79,7 @@ def regional_analysis(prepared: DataFrame, master: DataFrame, cities: DataFrame,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per week, region and province, with qualifiers paired on week and region only.
 
-    This keeps the original pairing: a province row takes the qualifier stats of every
+    Qualifiers pair on week and region only: a province row takes the qualifier stats of every
     qualifying province of its region, one output row per pair, so rows can repeat and a
     rate can pass 100. regional_analysis_by_province pairs on the province as well.
     """

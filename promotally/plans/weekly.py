@@ -53,8 +53,8 @@ def subscriber_details(prepared: DataFrame, master: DataFrame, rules: Rules = DE
 def weekly_trends(prepared: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per week: active subscribers, revenue, events, qualifiers, their mean revenue and rate.
 
-    The null-msisdn group of a week is not a subscriber but can qualify, as in the
-    original SQL; the rate can therefore pass 100.
+    The null-msisdn group of a week is not a subscriber but can qualify, so the rate
+    can pass 100.
     """
     qualifies = F.col("is_qualifying") == 1
     agg = subscriber_weeks(prepared, rules).groupBy("week_start").agg(
@@ -79,8 +79,8 @@ def weekly_qualifier_list(prepared: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def weekly_kpi_summary(trends: DataFrame) -> DataFrame:
     """Weekly trends with revenue per qualifier and growth against the previous week present.
 
-    avg_revenue_per_qualifier divides everyone's revenue by the qualifiers, as the KPI
-    view always has; subscriber_growth is the change in qualifiers. The window has no
+    avg_revenue_per_qualifier divides everyone's revenue by the qualifiers, the KPI
+    view's definition; subscriber_growth is the change in qualifiers. The window has no
     partition, which is safe because its input has one row per week.
     """
     previous = Window.orderBy("week_start")

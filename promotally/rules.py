@@ -12,7 +12,7 @@ from decimal import Decimal
 # Spend, in rand, that a subscriber must reach within a week to qualify for the promotion.
 QUALIFYING_SPEND = Decimal(30)
 
-# Event-type ids counted as SMS and as voice by the original weekly report
+# Event-type ids counted as SMS and as voice by the weekly report and subscriber details
 # (type 10 is counted as SMS although the lookup lacks it; 9 is an SMS in the lookup).
 REPORT_SMS_TYPES = (6, 10)
 REPORT_VOICE_TYPES = (3, 4, 5, 8, 9)
