@@ -451,8 +451,8 @@ SELECT bucket_low, subscriber_weeks, revenue,
 FROM b"""
 
 VALUE_SEGMENTS_SQL = f"""WITH {_KNOWN},
-med AS (SELECT week_start, CAST(median(weekly_revenue) AS DOUBLE) AS median_revenue,
-               CAST(median(total_events) AS DOUBLE) AS median_events FROM known GROUP BY week_start)
+med AS (SELECT week_start, median(CAST(weekly_revenue AS DOUBLE)) AS median_revenue,
+               median(CAST(total_events AS DOUBLE)) AS median_events FROM known GROUP BY week_start)
 SELECT k.week_start,
        CASE WHEN k.weekly_revenue > m.median_revenue THEN 'high_revenue_' ELSE 'low_revenue_' END ||
        CASE WHEN k.total_events > m.median_events THEN 'high_activity' ELSE 'low_activity' END AS segment,
@@ -462,7 +462,7 @@ SELECT k.week_start,
 FROM known k JOIN med m USING (week_start) GROUP BY ALL"""
 
 HIGH_VALUE_BY_REGION_SQL = f"""WITH {_KNOWN},
-c AS (SELECT CAST(quantile_cont(weekly_revenue, 0.9) AS DOUBLE) AS cutoff FROM known)
+c AS (SELECT quantile_cont(CAST(weekly_revenue AS DOUBLE), 0.9) AS cutoff FROM known)
 SELECT coalesce(region, 'Unknown') AS region, count(DISTINCT msisdn) AS subscribers,
        count(DISTINCT msisdn) FILTER (WHERE weekly_revenue >= c.cutoff) AS high_value_subscribers,
        count(DISTINCT msisdn) FILTER (WHERE weekly_revenue >= c.cutoff) / count(DISTINCT msisdn) AS high_value_share,
