@@ -8,7 +8,7 @@ subscriber-weeks rather than events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promotally.functions.amounts import MONEY
@@ -49,21 +49,16 @@ def located_subscriber_weeks(prepared: DataFrame, master: DataFrame, cities: Dat
         .agg(F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
-def _totals_and_stats(prepared, master, cities, rules):
+def _triples(prepared, master, cities, rules) -> DataFrame:
+    """Totals and qualifier stats per (week, region_name, province_name) from one aggregate."""
     per_subscriber = located_subscriber_weeks(prepared, master, cities)
     qualifies = F.col("revenue") >= F.lit(rules.threshold)
-    triples = per_subscriber.groupBy("week_start", "region_name", "province_name").agg(
+    return per_subscriber.groupBy("week_start", "region_name", "province_name").agg(
         F.count("msisdn").alias("total_subscribers"),
         F.sum("revenue").cast(MONEY).alias("total_revenue"),
         F.count_if(qualifies).alias("_q"),
-        F.sum(F.when(qualifies, F.col("revenue"))).alias("_q_revenue"))
-    totals = triples.select("week_start", "region_name", "province_name",
-                            "total_subscribers", "total_revenue")
-    stats = triples.where(F.col("_q") > 0).select(
-        F.col("week_start").alias("_w"), F.col("region_name").alias("_r"),
-        F.col("province_name").alias("_p"), F.col("_q"),
-        mean(F.col("_q_revenue"), F.col("_q")).alias("_avg"))
-    return totals, stats
+        F.sum(F.when(qualifies, F.col("revenue"))).alias("_q_revenue")
+    ).withColumn("_avg", mean(F.col("_q_revenue"), F.col("_q")))
 
 
 def _finish(paired: DataFrame) -> DataFrame:
@@ -79,22 +74,25 @@ def regional_analysis(prepared: DataFrame, master: DataFrame, cities: DataFrame,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per week, region and province, with qualifiers paired on week and region only.
 
-    Qualifiers pair on week and region only: a province row takes the qualifier stats of every
-    qualifying province of its region, one output row per pair, so rows can repeat and a
-    rate can pass 100. regional_analysis_by_province pairs on the province as well.
+    A province row takes the qualifier stats of every qualifying province of its region,
+    one output row per pair, so rows can repeat and a rate can pass 100; without any it
+    keeps one row with no qualifiers. The pairing is a window over each (week, region),
+    whose rows are that region's provinces, so it needs no self-join of the aggregate.
+    regional_analysis_by_province pairs on the province as well.
     """
-    totals, stats = _totals_and_stats(prepared, master, cities, rules)
-    cond = (F.col("week_start") == F.col("_w")) & (F.col("region_name") == F.col("_r"))
-    return _finish(totals.join(stats, cond, "left"))
+    region_week = Window.partitionBy("week_start", "region_name")
+    stats = F.collect_list(F.when(F.col("_q") > 0, F.struct(F.col("_q").alias("q"), F.col("_avg").alias("avg"))))
+    paired = _triples(prepared, master, cities, rules) \
+        .withColumn("_stats", stats.over(region_week)) \
+        .withColumn("_pair", F.explode_outer("_stats")) \
+        .withColumn("_q", F.col("_pair.q")).withColumn("_avg", F.col("_pair.avg")).drop("_stats", "_pair")
+    return _finish(paired)
 
 
 def regional_analysis_by_province(prepared: DataFrame, master: DataFrame, cities: DataFrame,
                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per (week, region, province), with that triple's own qualifiers."""
-    totals, stats = _totals_and_stats(prepared, master, cities, rules)
-    cond = ((F.col("week_start") == F.col("_w")) & (F.col("region_name") == F.col("_r"))
-            & F.col("province_name").eqNullSafe(F.col("_p")))
-    return _finish(totals.join(stats, cond, "left"))
+    return _finish(_triples(prepared, master, cities, rules))
 
 
 def top_performing_regions(regional: DataFrame) -> DataFrame:
