@@ -1,15 +1,18 @@
 """Exact quantiles per group without gathering a group's values in one place.
 
 A quantile at position q * (n - 1) of a group's ascending order (interpolated linearly
-between the two neighbouring ranks) is found in two narrowing steps:
+between the two neighbouring ranks) is found in two narrowing steps over one histogram of
+(group, bucket, value) counts, bucket being floor(value / width):
 
-1. A histogram over coarse buckets (floor(value / width)) gives, per group, the bucket
-   that holds each wanted rank. Buckets are few, so the running count is cheap.
-2. Only the rows of those buckets are counted per distinct value, and the running count
-   inside the bucket picks the value at the rank.
+1. The bucket counts give, per group, the bucket that holds each wanted rank. Buckets are
+   few, so the running count over them is cheap.
+2. Only the distinct values of those buckets are ranked, by a running count inside the
+   bucket, which picks the value at each rank.
 
-Every step is a partial-then-final aggregate or a window over a histogram, so neither a
-huge group nor a hot key is ever collected into one task or the driver.
+The histogram is one partial-then-final aggregate, so a huge group or a hot key is never
+collected into one task or the driver; every window runs over a bounded partition (the
+buckets of a group, or the distinct values of one bucket). Several measures can be done
+in one pass: they are stacked as (measure, value) rows and the measure joins the group.
 """
 
 from __future__ import annotations
@@ -18,44 +21,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUP = "_quantile_group"
+_MEASURE = "_measure"
 
 
-def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float,
-                   width: float = 1.0, name: str = "quantile") -> DataFrame:
-    """Per group, the q-quantile of value (nulls ignored) as a double column named name."""
-    keys = list(groups) or [_GROUP]
-    data = df.select(*(groups or [F.lit(0).alias(_GROUP)]), F.col(value).alias("_v")) \
+def _histogram(df: DataFrame, keys: list[str], values: dict[str, F.Column], width: float) -> DataFrame:
+    """Counts per (keys, measure, bucket, value) of the stacked measures, nulls ignored."""
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("m"), col.cast("double").alias("v")) for name, col in values.items()])).alias("_s"))
+    data = stacked.select(*keys, F.col("_s.m").alias(_MEASURE), F.col("_s.v").alias("_v")) \
         .where(F.col("_v").isNotNull()) \
         .withColumn("_b", F.floor(F.col("_v") / F.lit(width)).cast("bigint"))
+    return data.groupBy(*keys, _MEASURE, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+
+
+def exact_quantiles(df: DataFrame, groups: list[str], values: dict[str, F.Column], q: float,
+                    width: float = 1.0) -> DataFrame:
+    """Per group, the q-quantile of each named measure (a column per measure, as doubles)."""
+    keys = list(groups) or [_GROUP]
+    source = df if groups else df.withColumn(_GROUP, F.lit(0))
+    fine = _histogram(source, keys, values, width)
+    part = keys + [_MEASURE]
 
-    buckets = data.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
+    buckets = fine.groupBy(*part, "_b").agg(F.sum("_vc").alias("_c"))
+    upto = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_before", F.coalesce(F.sum("_c").over(upto), F.lit(0))) \
-        .withColumn("_n", F.sum("_c").over(whole))
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*part)))
 
-    position = F.lit(q) * (F.col("_n") - 1)
-    targets = buckets.select(*keys, "_n").distinct() \
-        .withColumn("_pos", position) \
+    targets = buckets.select(*part, "_n").distinct() \
+        .withColumn("_pos", F.lit(q) * (F.col("_n") - 1)) \
         .withColumn("_rank", F.explode(F.array_distinct(F.array(
             F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint")))))
-    holding = buckets.join(targets.drop("_n"), keys) \
+    holding = buckets.join(targets.drop("_n"), part) \
         .where((F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_before") + F.col("_c"))) \
-        .select(*keys, "_b", "_rank", (F.col("_rank") - F.col("_before")).alias("_offset"))
-
-    values = data.join(holding.select(*keys, "_b").distinct(), keys + ["_b"]) \
-        .groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    values = values.withColumn("_vbefore", F.coalesce(F.sum("_vc").over(inside), F.lit(0)))
-    at_rank = values.join(holding, keys + ["_b"]) \
-        .where((F.col("_vbefore") <= F.col("_offset")) & (F.col("_offset") < F.col("_vbefore") + F.col("_vc"))) \
-        .select(*keys, "_rank", F.col("_v").cast("double").alias("_value"))
-
-    picked = at_rank.join(targets, keys + ["_rank"]).groupBy(*keys).agg(
-        F.min(F.struct("_rank", "_value")).alias("_lo"),
-        F.max(F.struct("_rank", "_value")).alias("_hi"),
+        .select(*part, "_b", "_rank", "_pos", (F.col("_rank") - F.col("_before")).alias("_offset"))
+
+    inside = Window.partitionBy(*part, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = fine.join(holding.select(*part, "_b").distinct(), part + ["_b"]) \
+        .withColumn("_vbefore", F.coalesce(F.sum("_vc").over(inside), F.lit(0)))
+    at_rank = ranked.join(holding, part + ["_b"]) \
+        .where((F.col("_vbefore") <= F.col("_offset")) & (F.col("_offset") < F.col("_vbefore") + F.col("_vc")))
+
+    picked = at_rank.groupBy(*part).agg(
+        F.min(F.struct("_rank", "_v")).alias("_lo"), F.max(F.struct("_rank", "_v")).alias("_hi"),
         F.first("_pos").alias("_pos"))
     frac = F.col("_pos") - F.col("_lo._rank")
-    result = picked.select(*keys, (F.col("_lo._value") + frac * (F.col("_hi._value") - F.col("_lo._value")))
-                           .alias(name))
+    value = F.col("_lo._v") + frac * (F.col("_hi._v") - F.col("_lo._v"))
+    result = picked.groupBy(*keys).pivot(_MEASURE, list(values)).agg(F.first(value))
     return result.drop(_GROUP) if not groups else result
+
+
+def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float,
+                   width: float = 1.0, name: str = "quantile") -> DataFrame:
+    """Per group, the q-quantile of one column (nulls ignored) as a double column named name."""
+    return exact_quantiles(df, groups, {name: F.col(value)}, q, width)

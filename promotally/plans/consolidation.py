@@ -98,6 +98,17 @@ def master_subscribers(feeds: dict[str, DataFrame], key_rule=phone_key) -> DataF
     return choose_masters(stack_feeds(feeds, key_rule))
 
 
+def order_subscribers(df: DataFrame) -> DataFrame:
+    """Export order: numeric phone, source priority, newest activation, line (missing values last)."""
+    return df.orderBy(F.col("cell_phone_number").asc_nulls_last(), F.col("source_priority").asc_nulls_last(),
+                      F.col("sim_activation_date").desc_nulls_last(), F.col("line_no").asc_nulls_last())
+
+
+def preview(df: DataFrame, n: int, *order) -> DataFrame:
+    """The first n rows in the given order, for a quick look at a product."""
+    return df.orderBy(*order).limit(n)
+
+
 def consolidation_summary(consolidated: DataFrame) -> DataFrame:
     """Rows, master rows and distinct phone keys per source, with a grand-total row (null source)."""
     return consolidated.rollup("source_system_name").agg(

@@ -17,7 +17,7 @@ from promotally.functions.phones import numeric_key
 from promotally.functions.times import parse_day_month_year, week_start
 from promotally.operators.lookups import attach_city, attach_event_type, attach_master
 from promotally.operators.measures import percent_rate
-from promotally.operators.quantiles import exact_quantile
+from promotally.operators.quantiles import exact_quantile, exact_quantiles
 from promotally.plans.usage import timed
 from promotally.plans.weekly import subscriber_weeks
 from promotally.rules import DEFAULT_RULES, SWEEP_THRESHOLDS, Rules
@@ -173,9 +173,8 @@ def segment_by_medians(details: DataFrame, medians: DataFrame) -> DataFrame:
 
 def value_segments(details: DataFrame) -> DataFrame:
     """Four weekly segments split at the week's exact median revenue and median events."""
-    known = known_numbers(details)
-    medians = exact_quantile(known, ["week_start"], "weekly_revenue", 0.5, name="median_revenue") \
-        .join(exact_quantile(known, ["week_start"], "total_events", 0.5, name="median_events"), "week_start")
+    medians = exact_quantiles(known_numbers(details), ["week_start"], {
+        "median_revenue": F.col("weekly_revenue"), "median_events": F.col("total_events")}, 0.5)
     return segment_by_medians(details, medians)
 
 

@@ -33,11 +33,12 @@ def _persist(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_campaign(spark: SparkSession, raw_root: str, out_root: str,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+                     rules: Rules = DEFAULT_RULES, report_date: date | None = None) -> DataFrame:
     """Compute and write every campaign product from the raw tables; one status row each.
 
     Any failure propagates, so the job never reports success for a partial refresh. The
-    two views are registered over this run's written tables.
+    two views are registered over this run's written tables. With a report_date, the
+    qualification report is also kept under that run date, a rerun that day replacing it.
     """
     out = out_root.rstrip("/")
     written: dict[str, DataFrame] = {}
@@ -70,6 +71,9 @@ def refresh_campaign(spark: SparkSession, raw_root: str, out_root: str,
         written[name] = _persist(spark, df, f"{out}/{name}")
         df.createOrReplaceTempView(name)
 
+    if report_date is not None:
+        sinks.write_dated_report(written["weekly_qualification_report"], f"{out}/qualification_reports",
+                                 report_date.strftime("%Y%m%d"))
     status = [(name, written[name].count()) for name in REFRESH_PRODUCTS]
     return spark.createDataFrame(status, STATUS_SCHEMA)
 

@@ -72,3 +72,25 @@ def test_incremental_load_replaces_a_reloaded_batch(spark, scratch):
     reloaded = publish.incremental_usage_load(spark, raw, f"{scratch}/t", f"{scratch}/log",
                                               batches=["usage_week_01.csv"]).count()
     assert loaded == resumed == reloaded == raw.count()
+
+
+def test_manifest_reports_missing_tables_and_exports_queries(spark, scratch):
+    from promotally.sources.manifest import TableSource, export_queries, load_manifest
+    root = write_tables(spark, f"{scratch}/tables")
+    tables, status = load_manifest(spark, {
+        "usage_events": TableSource(f"{root}/usage_events.parquet"),
+        "absent": TableSource(f"{root}/no_such_table.parquet")})
+    rows = {r.table_name: (r.row_count, r.status) for r in status.collect()}
+    assert rows == {"usage_events": (10, "loaded"), "absent": (None, "missing")}
+    exported = {r.table_name: (r.row_count, r.status) for r in export_queries(spark, {
+        "per_file": "SELECT source_file, count(*) AS n FROM usage_events GROUP BY source_file",
+        "broken": "SELECT no_such_column FROM usage_events"}, f"{scratch}/exports").collect()}
+    assert exported == {"per_file": (1, "ok"), "broken": (None, "failed")}
+
+
+def test_dated_report_is_replaced_on_rerun(spark, scratch):
+    root = write_tables(spark, f"{scratch}/tables")
+    for _ in range(2):
+        publish.refresh_campaign(spark, root, f"{scratch}/out", report_date=dt.date(2025, 7, 21))
+    reports = spark.read.parquet(f"{scratch}/out/qualification_reports")
+    assert reports.where("report_date = '20250721'").count() == 2
