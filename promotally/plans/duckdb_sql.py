@@ -491,3 +491,168 @@ SELECT g.cohort_week, CAST(g.weeks_since AS INTEGER) AS weeks_since, g.cohort_si
 FROM grid g LEFT JOIN cohort c ON c.cohort_week = g.cohort_week
 LEFT JOIN q ON q.msisdn = c.msisdn AND q.week_start = g.cohort_week + INTERVAL (7 * g.weeks_since) DAY
 GROUP BY g.cohort_week, g.weeks_since, g.cohort_size"""
+
+REGIONAL_OPPORTUNITY_SQL = f"""WITH {_KNOWN},
+r AS (SELECT coalesce(region, 'Unknown') AS region, count(*) AS subscriber_weeks, sum(weekly_revenue) AS revenue,
+             CAST(count(*) FILTER (WHERE is_qualifying = 1) AS BIGINT) AS qualifying_weeks
+      FROM known GROUP BY 1),
+best AS (SELECT qualifying_weeks AS bq, subscriber_weeks AS bs, qualifying_weeks * 100.0 / subscriber_weeks AS best_rate
+         FROM r ORDER BY qualifying_weeks * 100.0 / subscriber_weeks DESC LIMIT 1)
+SELECT region, subscriber_weeks, revenue, CAST(revenue AS DOUBLE) / subscriber_weeks AS revenue_per_subscriber_week,
+       qualifying_weeks, qualifying_weeks * 100.0 / subscriber_weeks AS qualification_rate, best_rate,
+       best_rate - qualifying_weeks * 100.0 / subscriber_weeks AS rate_gap,
+       CAST(greatest((bq * subscriber_weeks + bs - 1) // bs - qualifying_weeks, 0) AS BIGINT) AS extra_qualifiers
+FROM r, best"""
+
+QUALIFICATION_STREAKS_SQL = f"""WITH details AS ({SUBSCRIBER_DETAILS_SQL}),
+latest AS (SELECT max(week_start) AS w FROM details),
+q AS (SELECT DISTINCT msisdn, week_start FROM details WHERE msisdn IS NOT NULL AND is_qualifying = 1),
+runs AS (SELECT msisdn, week_start,
+                date_diff('day', DATE '1970-01-05', week_start) // 7
+                  - row_number() OVER (PARTITION BY msisdn ORDER BY week_start) AS run FROM q),
+streaks AS (SELECT msisdn, run, count(*) AS len, min(week_start) AS start, max(week_start) AS stop
+            FROM runs GROUP BY msisdn, run)
+SELECT msisdn, CAST(sum(len) AS BIGINT) AS qualifying_weeks, CAST(max(len) AS INTEGER) AS longest_streak,
+       arg_min(start, -len * 100000 + date_diff('day', DATE '1970-01-01', start)) AS longest_streak_start,
+       CAST(coalesce(max(len) FILTER (WHERE stop = (SELECT w FROM latest)), 0) AS INTEGER) AS current_streak
+FROM streaks GROUP BY msisdn"""
+
+_FOLD = "lower(trim({0}, ' \t\n\r'))"
+
+SUBSCRIBER_FEED_QUALITY_SQL = f"""WITH {CONSOLIDATED_CTE},
+names AS (SELECT {_FOLD.format('city_name')} AS k FROM city_lookup
+          UNION SELECT {_FOLD.format('alternative_city_name')} FROM city_lookup WHERE alternative_city_name IS NOT NULL),
+rep AS (SELECT source_system_name, cell_phone_number, count(*) AS n FROM consolidated
+        WHERE cell_phone_number IS NOT NULL GROUP BY ALL)
+SELECT c.source_system_name, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE c.cell_phone_number IS NULL) AS BIGINT) AS no_phone,
+       CAST(coalesce((SELECT sum(n) FROM rep WHERE rep.source_system_name = c.source_system_name AND n > 1), 0)
+            AS BIGINT) AS repeated_phone_rows,
+       CAST(count(*) FILTER (WHERE c.act IS NULL OR c.act = '') AS BIGINT) AS missing_activation,
+       CAST(count(*) FILTER (WHERE c.act <> '' AND c.sim_activation_date IS NULL) AS BIGINT) AS bad_activation,
+       CAST(count(*) FILTER (WHERE c.date_of_birth IS NULL OR c.date_of_birth = '') AS BIGINT) AS missing_birth,
+       CAST(count(*) FILTER (WHERE c.region IS NULL OR {_FOLD.format('c.region')} NOT IN (SELECT k FROM names))
+            AS BIGINT) AS unknown_region
+FROM consolidated c GROUP BY c.source_system_name"""
+
+MASTER_ATTRIBUTE_CONFLICTS_SQL = f"""WITH {CANONICAL_CONSOLIDATED_CTE}
+SELECT cell_phone_number, count(*) AS records, count(DISTINCT source_system_name) AS sources,
+       count(DISTINCT {_FOLD.format('first_name')}) AS first_names, count(DISTINCT date_of_birth) AS birth_dates,
+       count(DISTINCT {_FOLD.format('region')}) AS regions,
+       count(DISTINCT {_FOLD.format('first_name')}) > 1 OR count(DISTINCT date_of_birth) > 1
+         OR count(DISTINCT {_FOLD.format('region')}) > 1 AS conflict
+FROM consolidated WHERE cell_phone_number IS NOT NULL GROUP BY cell_phone_number HAVING count(*) >= 2"""
+
+REGION_ALIAS_RESOLUTION_SQL = f"""WITH {CONSOLIDATED_CTE},
+regions AS (SELECT region, count(*) AS subscribers FROM master WHERE region IS NOT NULL GROUP BY region)
+SELECT r.region, r.subscribers, c.city_id, c.city_name, c.province_name
+FROM regions r LEFT JOIN city_lookup c
+  ON {_FOLD.format('r.region')} = {_FOLD.format('c.city_name')}
+  OR {_FOLD.format('r.region')} = {_FOLD.format('c.alternative_city_name')}"""
+
+REJECTED_USAGE_ROWS_SQL = f"""WITH {PREPARED_CTE},
+checked AS (
+  SELECT u.*, CASE e WHEN 1 THEN t1 WHEN 2 THEN t2 WHEN 3 THEN t3 WHEN 4 THEN t4
+                ELSE coalesce(t1, t2, t3, t4, t5) END AS parsed
+  FROM u_times u, election),
+flagged AS (
+  SELECT msisdn, usage_event_date_time, usage_event_city_id, usage_event_type_id, usage_event_tracking_quantity,
+         usage_event_tracking_unit, usage_event_billing_quantity, usage_event_billing_unit, usage_event_revenue,
+         source_file, loaded_at,
+         list_sort(list_filter([
+           CASE WHEN msisdn IS NULL OR NOT regexp_matches(msisdn, '[0-9]') THEN 'bad_msisdn' END,
+           CASE WHEN parsed IS NULL THEN 'bad_time' END,
+           CASE WHEN TRY_CAST(replace(trim(usage_event_revenue), ',', '.') AS DECIMAL(18,4)) IS NULL
+                THEN 'bad_revenue' END,
+           CASE WHEN usage_event_city_id IS NULL OR usage_event_city_id NOT IN (SELECT city_id FROM city_lookup)
+                THEN 'unknown_city' END,
+           CASE WHEN usage_event_type_id IS NULL OR usage_event_type_id NOT IN
+                (SELECT usage_event_type_id FROM usage_event_types) THEN 'unknown_type' END], lambda x: x IS NOT NULL))
+           AS reasons
+  FROM checked)
+SELECT * FROM flagged WHERE len(reasons) > 0"""
+
+QUALIFICATION_REPORT_SUMMARY_SQL = _report_sql(_WINDOW_CTE, "msisdn", _TEXT_MATCH, CONSOLIDATED_CTE, """
+  strftime((SELECT max(loaded_at) FROM usage_events), '%Y%m%d') AS report_date,
+  coalesce(strftime((SELECT hi FROM hi) - INTERVAL 6 DAY, '%Y%m%d'), 'Unknown') AS window_start,
+  coalesce(strftime((SELECT hi FROM hi), '%Y%m%d'), 'Unknown') AS window_end,
+  count(*) AS qualifiers, coalesce(sum(total_weekly_revenue), 0) AS qualified_revenue,
+  CAST(count(*) FILTER (WHERE first_name <> 'Unknown') AS BIGINT) AS named_qualifiers,
+  count(DISTINCT msisdn) FILTER (WHERE NOT matched) AS missing_from_master""")
+
+
+def _column_profile_sql() -> str:
+    from promotally.sources.tables import RAW_SCHEMAS
+    parts = []
+    for table, ddl in RAW_SCHEMAS.items():
+        for field in ddl.split(","):
+            column, kind = field.split()
+            parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type, "
+                         f"count(*) AS row_count, count(*) - count({column}) AS null_count, "
+                         f"count(DISTINCT {column}) AS distinct_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+# Usage cleaned row by row (no election), as batch loads and streams clean it.
+PER_ROW_CTE = PREPARED_CTE.replace(
+    "CASE e WHEN 1 THEN t1 WHEN 2 THEN t2 WHEN 3 THEN t3 WHEN 4 THEN t4\n"
+    "                ELSE coalesce(t1, t2, t3, t4, t5) END AS usage_event_date_time",
+    "coalesce(t1, t2, t3, t4, t5) AS usage_event_date_time")
+
+INCREMENTAL_USAGE_LOAD_SQL = f"WITH {PER_ROW_CTE}\nSELECT * FROM prepared"
+STREAM_USAGE_INGEST_SQL = INCREMENTAL_USAGE_LOAD_SQL
+
+CLUSTER_USAGE_TABLE_SQL = (f"WITH {PREPARED_CTE}\n"
+                           "SELECT *, CAST(usage_event_date_time AS DATE) AS event_date FROM prepared")
+
+STREAM_WEEKLY_TRENDS_SQL = f"""WITH {PER_ROW_CTE},
+sw AS (SELECT week_start, msisdn, sum(usage_event_revenue) AS revenue, count(*) AS events
+       FROM timed GROUP BY week_start, msisdn)
+SELECT week_start, count(msisdn) AS total_subscribers, sum(revenue) AS total_revenue,
+       CAST(sum(events) AS BIGINT) AS total_events,
+       CAST(count(*) FILTER (WHERE msisdn IS NOT NULL AND revenue >= 30) AS BIGINT) AS qualifying_subscribers
+FROM sw GROUP BY week_start"""
+
+_LINE = ("msisdn, usage_event_date_time, usage_event_city_id, usage_event_type_id, usage_event_tracking_quantity, "
+         "usage_event_tracking_unit, usage_event_billing_quantity, usage_event_billing_unit, usage_event_revenue")
+
+STREAM_DEDUP_USAGE_SQL = f"""WITH arrivals AS (
+  SELECT {_LINE}, loaded_at, min(source_file) AS source_file FROM usage_events GROUP BY ALL),
+ordered AS (
+  SELECT *, lag(loaded_at) OVER (PARTITION BY {_LINE} ORDER BY loaded_at) AS previous FROM arrivals)
+SELECT {_LINE}, source_file, loaded_at FROM ordered
+WHERE previous IS NULL OR previous < loaded_at - INTERVAL 14 DAY"""
+
+STREAM_QUALIFICATION_ALERTS_SQL = f"""WITH {PER_ROW_CTE},
+arrivals AS (SELECT msisdn, week_start, loaded_at, sum(usage_event_revenue) AS amount
+             FROM timed WHERE msisdn IS NOT NULL GROUP BY ALL),
+running AS (SELECT *, sum(amount) OVER (PARTITION BY msisdn, week_start ORDER BY loaded_at) AS total FROM arrivals)
+SELECT msisdn, week_start, min(loaded_at) AS alert_loaded_at,
+       arg_min(total, loaded_at) AS revenue_at_alert
+FROM running WHERE total >= 30 GROUP BY msisdn, week_start"""
+
+
+def _counts_sql(label: str, products: list[tuple[str, str]], extra: str = "") -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS {label}, count(*) AS row_count{extra} FROM ({sql})"
+                                for name, sql in products)
+
+
+REFRESH_CAMPAIGN_SQL = _counts_sql("product", [
+    ("consolidate_subscribers", CONSOLIDATE_SUBSCRIBERS_SQL), ("master_subscribers", MASTER_SUBSCRIBERS_SQL),
+    ("prepare_usage", PREPARE_USAGE_SQL), ("weekly_qualification_report", WEEKLY_QUALIFICATION_REPORT_SQL),
+    ("weekly_trends", WEEKLY_TRENDS_SQL), ("regional_analysis", REGIONAL_ANALYSIS_SQL),
+    ("subscriber_details", SUBSCRIBER_DETAILS_SQL), ("weekly_kpi_summary", WEEKLY_KPI_SUMMARY_SQL),
+    ("top_performing_regions", TOP_PERFORMING_REGIONS_SQL)])
+
+LOAD_CAMPAIGN_TABLES_SQL = _counts_sql("table_name", [
+    ("all_subscribers", CONSOLIDATE_SUBSCRIBERS_SQL), ("master_subscribers", MASTER_SUBSCRIBERS_SQL),
+    ("subscriber_details", SUBSCRIBER_DETAILS_SQL), ("regional_analysis", REGIONAL_ANALYSIS_SQL),
+    ("weekly_summary_trends", WEEKLY_TRENDS_SQL), ("city_lookup", "SELECT * FROM city_lookup"),
+    ("usage_event_lookup", "SELECT * FROM usage_event_types"), ("usage_records", PREPARE_USAGE_SQL)],
+    ", 'loaded' AS status")
+
+EXPORT_ANALYSIS_TABLES_SQL = _counts_sql("file_name", [
+    ("weekly_summary_trends.csv", WEEKLY_TRENDS_SQL), ("regional_analysis.csv", REGIONAL_ANALYSIS_SQL),
+    ("subscriber_details.csv", SUBSCRIBER_DETAILS_SQL)], ", 'ok' AS status")

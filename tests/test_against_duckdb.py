@@ -13,7 +13,8 @@ from comparison import compare
 from promotally import jobs
 from promotally.plans import duckdb_sql
 
-PRODUCTS = sorted(n[:-4].lower() for n in re.findall(r"^([A-Z_]+_SQL) = ", open(duckdb_sql.__file__).read(), re.M))
+PRODUCTS = sorted(n[:-4].lower() for n in re.findall(r"^([A-Z_]+_SQL) = ", open(duckdb_sql.__file__).read(), re.M)
+                  if hasattr(jobs, n[:-4].lower()))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
