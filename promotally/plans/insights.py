@@ -171,11 +171,22 @@ def segment_by_medians(details: DataFrame, medians: DataFrame) -> DataFrame:
             F.first("median_events").alias("median_events"))
 
 
+def reduced(details: DataFrame, *columns: str) -> DataFrame:
+    """Known subscriber-weeks with only the named columns, checkpointed to the shared folder.
+
+    Analyses that need a global value (medians, a cut-off, the best region) read their
+    input twice; the checkpoint lets both reads scan the small subscriber-week table
+    instead of recomputing it from raw usage, and cuts the lineage for executor loss.
+    """
+    return known_numbers(details).select(*columns).checkpoint(eager=True)
+
+
 def value_segments(details: DataFrame) -> DataFrame:
     """Four weekly segments split at the week's exact median revenue and median events."""
-    medians = exact_quantiles(known_numbers(details), ["week_start"], {
+    known = reduced(details, "week_start", "msisdn", "weekly_revenue", "total_events", "is_qualifying")
+    medians = exact_quantiles(known, ["week_start"], {
         "median_revenue": F.col("weekly_revenue"), "median_events": F.col("total_events")}, 0.5)
-    return segment_by_medians(details, medians)
+    return segment_by_medians(known, medians)
 
 
 def value_segments_approx(details: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -188,7 +199,7 @@ def value_segments_approx(details: DataFrame, accuracy: int = 10000) -> DataFram
 
 def high_value_by_region(details: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Per region: subscribers, those with a week at or above the revenue quantile, and share."""
-    known = known_numbers(details)
+    known = reduced(details, "msisdn", "region", "weekly_revenue")
     found = exact_quantile(known, [], "weekly_revenue", quantile, name="cutoff").first()
     cutoff = F.lit(found[0] if found else None).cast("double")
     high = F.when(F.col("weekly_revenue").cast("double") >= cutoff, F.col("msisdn"))
@@ -213,7 +224,8 @@ def regional_opportunity(details: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("subscriber_weeks"),
         F.sum("weekly_revenue").cast(MONEY).alias("revenue"),
         F.count_if(_qualifies()).alias("qualifying_weeks")
-    ).withColumn("qualification_rate", F.col("qualifying_weeks") * 100.0 / F.col("subscriber_weeks"))
+    ).withColumn("qualification_rate", F.col("qualifying_weeks") * 100.0 / F.col("subscriber_weeks")) \
+        .checkpoint(eager=True)
     top = per_region.agg(F.max(F.struct("qualification_rate", "qualifying_weeks", "subscriber_weeks"))).first()[0]
     best = {"qualification_rate": F.lit(top[0] if top else None).cast("double"),
             "qualifying_weeks": F.lit(top[1] if top else None).cast("bigint"),
