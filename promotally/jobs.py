@@ -82,7 +82,8 @@ def usage_time_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_window_usage(spark: SparkSession, root: str) -> DataFrame:
-    return usage.trailing_window(prepared_usage(spark, root), DEFAULT_RULES.window_days)
+    prepared, latest = prepared_with_latest(spark, root)
+    return usage.trailing_window(prepared, DEFAULT_RULES.window_days, latest)
 
 
 def phone_number_forms(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +109,16 @@ def city_join_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # Qualification report
 
+def prepared_with_latest(spark: SparkSession, root: str) -> tuple[DataFrame, object]:
+    """Cleaned usage and its latest event time, both from the one election pass."""
+    raw = read_usage(spark, root)
+    elected, latest = usage.time_profile(raw)
+    return usage.prepare_usage(raw, elected), latest
+
+
 def weekly_qualification_report(spark: SparkSession, root: str) -> DataFrame:
-    return qualification.weekly_qualification_report(prepared_usage(spark, root), masters(spark, root))
+    prepared, latest = prepared_with_latest(spark, root)
+    return qualification.weekly_qualification_report(prepared, masters(spark, root), end=latest)
 
 
 def qualification_report_calendar_week(spark: SparkSession, root: str) -> DataFrame:
@@ -117,12 +126,13 @@ def qualification_report_calendar_week(spark: SparkSession, root: str) -> DataFr
 
 
 def qualification_report_canonical(spark: SparkSession, root: str) -> DataFrame:
-    return qualification.qualification_report_canonical(prepared_usage(spark, root),
-                                                        canonical_masters(spark, root))
+    prepared, latest = prepared_with_latest(spark, root)
+    return qualification.qualification_report_canonical(prepared, canonical_masters(spark, root), end=latest)
 
 
 def unmatched_qualifiers(spark: SparkSession, root: str) -> DataFrame:
-    return qualification.unmatched_qualifiers(prepared_usage(spark, root), masters(spark, root))
+    prepared, latest = prepared_with_latest(spark, root)
+    return qualification.unmatched_qualifiers(prepared, masters(spark, root), end=latest)
 
 
 def qualification_report_summary(spark: SparkSession, root: str, report_date: date | None = None) -> DataFrame:

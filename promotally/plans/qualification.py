@@ -58,13 +58,14 @@ def _name_report(found: DataFrame, master: DataFrame, match_on_text: bool) -> Da
 
 
 def weekly_qualification_report(prepared: DataFrame, master: DataFrame,
-                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+                                rules: Rules = DEFAULT_RULES, end=None) -> DataFrame:
     """Qualifiers of the trailing window with names, region, SMS quantity and voice calls.
 
     Names come from the master whose phone number, written in decimal, equals the msisdn
-    text exactly; national '0…' numbers therefore stay unnamed in this report.
+    text exactly; national '0…' numbers therefore stay unnamed in this report. end, when
+    known, is the latest event time (see usage.time_profile) and saves a pass.
     """
-    window = trailing_window(prepared, rules.window_days)
+    window = trailing_window(prepared, rules.window_days, end)
     return _name_report(qualifiers(window, rules), master, True).select(*REPORT_COLUMNS)
 
 
@@ -76,16 +77,17 @@ def qualification_report_calendar_week(prepared: DataFrame, master: DataFrame,
 
 
 def qualification_report_canonical(prepared: DataFrame, canonical_master: DataFrame,
-                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+                                   rules: Rules = DEFAULT_RULES, end=None) -> DataFrame:
     """The report with national numbers reconciled to the international form before grouping."""
-    window = trailing_window(prepared, rules.window_days) \
+    window = trailing_window(prepared, rules.window_days, end) \
         .withColumn("msisdn", canonical_digits(F.col("msisdn")))
     return _name_report(qualifiers(window, rules), canonical_master, False).select(*REPORT_COLUMNS)
 
 
-def unmatched_qualifiers(prepared: DataFrame, master: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def unmatched_qualifiers(prepared: DataFrame, master: DataFrame, rules: Rules = DEFAULT_RULES,
+                         end=None) -> DataFrame:
     """Qualifying numbers of the window that have no master record under the report's rule."""
-    window = trailing_window(prepared, rules.window_days)
+    window = trailing_window(prepared, rules.window_days, end)
     return _name_report(qualifiers(window, rules), master, True) \
         .where(~F.col("_matched")).select("msisdn", "total_weekly_revenue")
 

@@ -30,10 +30,15 @@ PREPARED_COLUMNS = (
 
 
 def pattern_counts(usage: DataFrame) -> DataFrame:
-    """One row: all rows and, per candidate layout, the rows it reads (real times only)."""
+    """One row: all rows and, per candidate layout, the rows it reads (real times only) and
+    the latest time it reads; latest_0 is the latest time under the per-row rule."""
     text = F.col("usage_event_date_time")
-    return usage.agg(F.count(F.lit(1)).alias("rows"), *[
-        F.count(parsed).alias(f"reads_{i}") for i, parsed in enumerate(candidate_times(text), 1)])
+    times = candidate_times(text)
+    return usage.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(parsed).alias(f"reads_{i}") for i, parsed in enumerate(times, 1)],
+        *[F.max(parsed).alias(f"latest_{i}") for i, parsed in enumerate(times, 1)],
+        F.max(parse_time_per_row(text)).alias("latest_0"))
 
 
 def elected_position() -> Column:
@@ -67,22 +72,40 @@ def _cleaned(usage: DataFrame, time: Column) -> DataFrame:
 
 def elect_time_pattern(usage: DataFrame) -> int | None:
     """Position of the layout elected over the whole of usage, from one aggregate pass."""
-    return pattern_counts(usage).select(elected_position()).first()[0]
+    return time_profile(usage)[0]
+
+
+def time_profile(usage: DataFrame) -> tuple[int | None, object]:
+    """(elected layout position, latest cleaned event time) from one aggregate pass.
+
+    The latest time is what prepare_usage would give as max(usage_event_date_time), so
+    the trailing window can be bounded without another pass over the raw lines.
+    """
+    row = pattern_counts(usage).withColumn("_elected", elected_position()).first()
+    elected = row["_elected"]
+    return elected, row[f"latest_{elected or 0}"]
 
 
-def elected_time(usage: DataFrame, elected: int | None = None) -> Column:
+# Marks an election that has not been run yet (None means no layout was elected).
+_NOT_ELECTED = object()
+
+
+def elected_time(usage: DataFrame, elected=_NOT_ELECTED) -> Column:
     """Event time read with the layout elected over the whole of usage.
 
     The election is one small aggregate; its result enters the plan as a literal, so the
     parse reduces to the single elected layout.
     """
-    position = elect_time_pattern(usage) if elected is None else elected
+    position = elect_time_pattern(usage) if elected is _NOT_ELECTED else elected
     return parse_time_elected(F.col("usage_event_date_time"), F.lit(position).cast("int"))
 
 
-def prepare_usage(usage: DataFrame) -> DataFrame:
-    """The typed, cleaned usage table: one row per raw line, repeats kept."""
-    return _cleaned(usage, elected_time(usage))
+def prepare_usage(usage: DataFrame, elected=_NOT_ELECTED) -> DataFrame:
+    """The typed, cleaned usage table: one row per raw line, repeats kept.
+
+    Pass elected (from time_profile) when the election has already been run.
+    """
+    return _cleaned(usage, elected_time(usage, elected))
 
 
 def prepare_usage_per_row(usage: DataFrame) -> DataFrame:
