@@ -23,12 +23,12 @@ from promotally.llm.words import PUNCTUATION, row_groups, words_of
 # Words fall on so many terms by their hash.
 TERMS = 4096
 # Directions kept, and the random ones that the decomposition starts from.
-DIRECTIONS = 64
-SKETCH = 72
+DIRECTIONS = 56
+SKETCH = 64
 # Words in a passage of the decomposed matrix; searched passages begin at every STRIDE words.
 PASSAGE_WORDS = 32
 STRIDE = 8
-CLOSE = 0.6
+CLOSE = 0.63
 # The share of an item's words, and of its last quarter, that a document must hold in order.
 SHARED = 0.75
 ANSWER_SHARED = 0.5
@@ -49,31 +49,51 @@ def _starts(first: np.ndarray, step: int) -> np.ndarray:
     return np.repeat(first[:-1], count) + nth * step
 
 
-def _sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(rows, starts, axis=0) if len(starts) else np.zeros((0, rows.shape[1]), rows.dtype)
+def _passages(first: np.ndarray, term: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the passages of step words start, and their terms as rows, filled up with TERMS."""
+    starts = _starts(first, step)
+    end = first[np.searchsorted(first, starts, "right")]
+    at = starts[:, None] + np.arange(step)
+    return starts, np.where(at < end[:, None], np.append(term, np.full(step, TERMS))[at], TERMS)
+
+
+def _sums(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the places of each row's terms. The last place is that of no term."""
+    out = np.zeros((len(rows), places.shape[1]), places.dtype)
+    for column in np.ascontiguousarray(rows.T):
+        out += places[column]
+    return out
+
+
+def _random() -> np.ndarray:
+    """The random matrix of the decomposition, with zeros for no term."""
+    out = np.random.default_rng(0).standard_normal((TERMS + 1, SKETCH)).astype(np.float32)
+    out[TERMS] = 0
+    return out
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the passages A at hand: in how many each term occurs, and A'A times a random matrix, by term."""
-    random = np.random.default_rng(0).standard_normal((TERMS, SKETCH)).astype(np.float32)
-    passages, found, product = 0, np.zeros(TERMS, np.int64), np.zeros((TERMS, SKETCH))
+    random = _random()
+    passages, found, product = 0, np.zeros(TERMS + 1, np.int64), np.zeros((TERMS + 1, SKETCH))
     for batch in batches:
         for rows in row_groups(batch, "text"):
             first, _, term = _terms(rows["text"])
-            starts = _starts(first, PASSAGE_WORDS)
+            starts, terms = _passages(first, term, PASSAGE_WORDS)
             if not len(starts):
                 continue
-            passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(term))))
-            projected = _sums(random[term], starts)
-            order = np.argsort(term.astype(np.int16), kind="stable")
-            known, at = np.unique(term[order], return_index=True)
-            product[known] += _sums(projected[passage[order]], at)
-            pairs = np.unique(passage * TERMS + term)
-            found += np.bincount(pairs % TERMS, minlength=TERMS)
+            terms = np.sort(terms.astype(np.int16), axis=1)
+            projected = _sums(random, terms)
+            new = np.ones(terms.shape, bool)
+            new[:, 1:] = terms[:, 1:] != terms[:, :-1]
+            found += np.bincount(terms[new], minlength=TERMS + 1)
+            order = np.argsort(terms, axis=None, kind="stable")
+            known, at = np.unique(terms.reshape(-1)[order], return_index=True)
+            product[known] += np.add.reduceat(projected[order // PASSAGE_WORDS], at, axis=0)
             passages += len(starts)
     yield pa.RecordBatch.from_arrays([
-        pa.array(np.arange(TERMS)), pa.array(np.full(TERMS, passages)), pa.array(found),
-        pa.FixedSizeListArray.from_arrays(pa.array(product.reshape(-1)), SKETCH).cast(pa.list_(pa.float64()))],
+        pa.array(np.arange(TERMS)), pa.array(np.full(TERMS, passages)), pa.array(found[:TERMS]),
+        pa.FixedSizeListArray.from_arrays(pa.array(product[:TERMS].reshape(-1)), SKETCH).cast(pa.list_(pa.float64()))],
         names=["term", "passages", "found", "product"])
 
 
@@ -82,15 +102,15 @@ def latent_terms(documents: DataFrame) -> np.ndarray:
 
     One pass over all texts suffices, since weighting the terms afterwards equals starting from
     a differently scaled random matrix. The tasks' results are summed by term before they
-    reach the driver, as TERMS rows.
+    reach the driver, as TERMS rows. A last row of zeros stands for no term.
     """
     sums = documents.select("text").mapInArrow(
         _sketch, "term bigint, passages bigint, found bigint, product array<double>") \
         .groupBy("term").agg(F.sum("passages").alias("passages"), F.sum("found").alias("found"),
                              *[F.sum(F.col("product")[i]).alias(f"p{i}") for i in range(SKETCH)]).orderBy("term").toPandas()
     if not len(sums):
-        return np.zeros((TERMS, DIRECTIONS), np.float32)
-    random = np.random.default_rng(0).standard_normal((TERMS, SKETCH)).astype(np.float32)
+        return np.zeros((TERMS + 1, DIRECTIONS), np.float32)
+    random = _random()[:TERMS]
     weight = np.log((sums.passages.to_numpy() + 1) / (sums.found.to_numpy() + 1)) + 1e-3
     product = sums[[f"p{i}" for i in range(SKETCH)]].to_numpy()
     # With G the weighted A'A and R the random matrix, G is close to GR (R'GR)^-1 (GR)'.
@@ -100,9 +120,9 @@ def latent_terms(documents: DataFrame) -> np.ndarray:
     root = (weight[:, None] * product) @ (turn[:, kept] / np.sqrt(size[kept]))
     directions, spread, _ = np.linalg.svd(root, full_matrices=False)
     useful = spread[:DIRECTIONS] > 1e-6 * max(spread.max(initial=0), 1e-9)
-    place = np.zeros((TERMS, DIRECTIONS))
-    place[:, :useful.sum()] = directions[:, :DIRECTIONS][:, useful] / spread[:DIRECTIONS][useful]
-    return (weight[:, None] * place).astype(np.float32)
+    place = np.zeros((TERMS + 1, DIRECTIONS))
+    place[:TERMS, :useful.sum()] = weight[:, None] * directions[:, :DIRECTIONS][:, useful] / spread[:DIRECTIONS][useful]
+    return place.astype(np.float32)
 
 
 def common_subsequence(item: dict[int, int], size: int, words: list[int]) -> int:
@@ -136,36 +156,61 @@ class Items:
         # Passages are as long as the items they are compared with, in steps of STRIDE.
         self.steps = -(-size // STRIDE)
         vectors = np.zeros((len(ids), DIRECTIONS), np.float32)
-        vectors[size > 0] = _sums(terms[term], first[:-1][size > 0])
+        np.add.at(vectors, np.repeat(np.arange(len(ids)), size), terms[term])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
+    def _sharing(self, of: np.ndarray, item: np.ndarray, begin: np.ndarray, stop: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Which candidates hold enough of their item's words in any order, and so might in the right one.
+
+        Candidates are sorted by item, a position in of.
+        """
+        kept = np.zeros(len(item), bool)
+        for n in np.unique(item).tolist():
+            words, times = np.unique(self.words[of[n]], return_counts=True)
+            low, high = np.searchsorted(item, [n, n + 1])
+            at = begin[low:high, None] + np.arange((stop - begin)[low:high].max())
+            inside = at < stop[low:high, None]
+            found = key[np.minimum(at, len(key) - 1)]
+            place = np.minimum(np.searchsorted(words, found), len(words) - 1)
+            candidate, which = np.nonzero(inside & (words[place] == found))
+            present = np.zeros((high - low, len(words)), bool)
+            present[candidate, place[candidate, which]] = True
+            kept[low:high] = present @ times >= SHARED * times.sum()
+        return kept
+
     def leaks(self, texts: pa.Array) -> list[dict[int, tuple[float, float]]]:
         """For each text the leaked items by their number, with cosine and share of common words."""
         out: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
         first, key, term = _terms(texts)
-        starts = _starts(first, STRIDE)
+        starts, rows = _passages(first, term, STRIDE)
         if not len(starts):
             return out
         text = np.searchsorted(first, starts, "right") - 1
-        total = np.zeros((len(starts) + 1, DIRECTIONS), np.float64)
-        np.cumsum(_sums(self.terms[term], starts), axis=0, out=total[1:])
-        last = np.searchsorted(starts, first[1:])[text]  # the step behind each text's last
-        for steps in np.unique(self.steps[self.steps > 0]).tolist():
+        parts = _sums(self.terms, rows)
+        passages = parts.copy()
+        for steps in range(1, self.steps.max() + 1):
+            if steps > 1:  # passages grow by one part, as far as their text goes on
+                same = text[steps - 1:] == text[:len(text) - steps + 1]
+                passages[:len(same)] += parts[steps - 1:] * same[:, None]
             of = np.flatnonzero(self.steps == steps)
-            end = np.minimum(np.arange(len(starts)) + steps, last)
-            passages = (total[end] - total[:-1]).astype(np.float32)
+            if not len(of):
+                continue
             length = np.sqrt(np.einsum("ij,ij->i", passages, passages))
             near = passages @ self.vectors[of].T
-            at, item = np.nonzero(near > CLOSE * length[:, None])
-            for a, i in sorted(zip(at.tolist(), of[item].tolist(), strict=True), key=lambda x: (text[x[0]], x[1])):
-                t, size = int(text[a]), len(self.words[i])
+            at, item = np.nonzero((near > CLOSE * length[:, None]).T)[::-1]
+            begin = np.maximum(first[text[at]], starts[at] - STRIDE)
+            stop = np.minimum(first[text[at] + 1], starts[at] + (steps + 2) * STRIDE)
+            kept = self._sharing(of, item, begin, stop, key)
+            at, item, begin, stop = at[kept], item[kept], begin[kept], stop[kept]
+            for a, n, b, e in zip(at.tolist(), item.tolist(), begin.tolist(), stop.tolist(), strict=True):
+                t, i = int(text[a]), int(of[n])
+                size = len(self.words[i])
                 if i in out[t]:
                     continue
-                begin, stop = max(first[t], starts[a] - STRIDE), min(first[t + 1], starts[a] + size + 2 * STRIDE)
-                matched = common_subsequence(self.bits[i], size, key[begin:stop].tolist())
+                matched = common_subsequence(self.bits[i], size, key[b:e].tolist())
                 answer = max(1, size // 4)
                 if matched.bit_count() >= SHARED * size and (matched >> size - answer).bit_count() >= ANSWER_SHARED * answer:
-                    cosine = float(near[a, np.searchsorted(of, i)] / length[a])
+                    cosine = float(near[a, n] / length[a])
                     out[t][i] = cosine, matched.bit_count() / size
         return out
 
