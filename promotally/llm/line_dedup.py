@@ -142,7 +142,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
              F.min("first_at").alias("from"), F.max("first_at").alias("to"))
     # A run that went on for WINDOW more words would hold a further fingerprint.
     reach = F.least(F.lit(WINDOW), F.col("from"))
-    around = runs.join(marks.select(F.col("id").alias("first_id"), "words").dropDuplicates(["first_id"]), "first_id") \
+    around = runs.join(marks.select(F.col("id").alias("first_id"), "words"), "first_id") \
         .select("id", F.struct(
             "start", "end", F.substring("words", 2 * (F.col("from") - reach) + 1, 2 * reach).alias("before"),
             F.substring("words", 2 * (F.col("to") + LINE_WORDS) + 1, F.lit(2 * WINDOW)).alias("after")).alias("run"))
@@ -153,4 +153,4 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without passages of earlier documents, and the number of words deleted."""
-    return remove_repeated_passages(read_table(spark, root, "documents")).select("doc_id", "removed_words", "text")
+    return remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
