@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,8 @@ class Merger:
             self.token[i] = text.encode() if text in self.special else bytes(map(letters.__getitem__, text))
         for text, i in self.special.items():
             self.token[i] = text.encode()
+        self.size = np.fromiter(map(len, self.token), np.int64, size)
+        self.begin, self.joined = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(self.token), np.uint8)
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
@@ -167,26 +170,30 @@ class Merger:
             proposed[at] = ids
         return proposed
 
-    def _parts(self, text: str) -> Iterator[bytes | int]:
+    def _parts(self, text: str) -> list[str | int]:
         """The words of a text, and the ids of special tokens written out in it."""
-        at = 0
+        out, at = [], 0
         for found in self.special_pattern.finditer(text):
-            yield from (w.encode() for w in WORDS.findall(text, at, found.start()))
-            yield self.special[found[0]]
+            out += [*WORDS.findall(text[at:found.start()]), self.special[found[0]]]
             at = found.end()
-        yield from (w.encode() for w in (WORDS.findall(text[at:]) if at else WORDS.findall(text)))
+        return out + WORDS.findall(text[at:])
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
-        parts = [list(self._parts(t)) for t in texts]
-        words = list({w for p in parts for w in p if isinstance(w, bytes)})
-        ids = dict(zip(words, self.encode_words(words), strict=True))
+        parts = list(map(self._parts, texts))
+        words = list({w for p in parts for w in p if isinstance(w, str)})
+        ids = dict(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
         for p in parts:
-            yield np.array([i for w in p for i in (ids[w] if isinstance(w, bytes) else [w])], np.int64)
+            yield ids[p[0]] if len(p) == 1 and p[0] in ids else [i for w in p for i in (ids[w] if isinstance(w, str) else [w])]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.token.__getitem__, ids.tolist())).decode(errors="replace")
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ids[ends[0]:ends[1]] and so on; bytes that are no UTF-8 become replacement characters."""
+        size = self.size[ids]
+        stop = np.concatenate([[0], np.cumsum(size)])
+        # Each byte's place in the joined tokens: its token's start and its own place in the token.
+        data = self.joined[np.repeat(self.begin[ids] - stop[:-1], size) + np.arange(stop[-1])].tobytes()
+        cuts = stop[ends].tolist()
+        return [data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])]
 
 
 _workers: dict[int, tuple[Merger, PieceCache]] = {}
@@ -235,9 +242,11 @@ def decode_ids(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "dec
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if x.values is None else merger.decode(x.values.to_numpy(zero_copy_only=False))
-                         for x in part[ids]]
-                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in schema.fields[:-1]), pa.array(texts, pa.string())],
+                sizes = pc.fill_null(pc.list_value_length(part[ids]), 0).to_numpy(zero_copy_only=False)
+                texts = pa.array(merger.decode(part[ids].flatten().to_numpy(zero_copy_only=False),
+                                               np.concatenate([[0], np.cumsum(sizes)])), pa.string())
+                texts = pc.if_else(part[ids].is_valid(), texts, None)
+                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in schema.fields[:-1]), texts],
                                                  names=schema.names)
 
     return df.mapInArrow(decode, schema)

@@ -99,9 +99,9 @@ class _LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def __call__(self, texts: list[str]) -> Iterator[list[int]]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, np.uint32)
+            yield encoding.ids
 
 
 _workers: dict[int, PieceCache] = {}
@@ -156,6 +156,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages to a row for each document."""
+    _workers.clear()  # the memory of an encoder that this worker may still hold
     for batch in batches:
         for row in range(batch.num_rows):
             page = {name: batch[name][row] for name in ("start", "doc_ids", "counts", "data")}

@@ -1,14 +1,15 @@
-"""Encoding of whole texts through a cache of the pieces between single spaces.
+"""Encoding of whole texts through a cache of the pieces between single spaces or line ends.
 
 Byte-level tokenizers with the usual split pattern attach a space to the word behind it, so a
-text whose spaces all stand alone between visible characters can be cut in front of every
-space, and each piece has the same ids wherever it stands. Most pieces recur, so only the new
-ones are encoded. A text with any other white space is encoded whole.
+text whose spaces and line ends all stand alone between visible characters can be cut in front
+of each, and every piece has the same ids wherever it stands. Most pieces recur, so only the
+new ones are encoded. A text with any other white space is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 
 # Pieces held at once by a Python worker, some 250 bytes each; a full cache starts anew.
 CACHED_PIECES = 750_000
+# New pieces given to the encoder at a time.
+LEARNED_AT_ONCE = 5_000
 # Texts are encoded in groups of about so many characters, to bound the memory of a worker.
 GROUP_CHARACTERS = 2_000_000
 # Marks the piece at the start of a text, before which no space stands. No piece holds a space.
@@ -42,38 +45,40 @@ class TokenizerFile:
 
 
 class PieceCache:
-    """Ids of texts, as little-endian 32-bit integers, by an encoder of lists of texts."""
+    """Ids of texts, as 32-bit integers, by an encoder of lists of texts."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self.encode = encode
         self.known: dict[str, bytes | None] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Cache new pieces; None stands for one with white space at an end, or an empty one."""
-        if len(self.known) + len(pieces) > CACHED_PIECES:
-            self.known.clear()
-        whole = [p for p in pieces if p.strip() == p != "" or p[:1] == FIRST and p[1:].strip() == p[1:] != ""]
+    def _learn(self, pieces: list[str]) -> None:
+        """Cache new pieces; None stands for one that has other white space or nothing in it."""
         self.known.update(dict.fromkeys(pieces))
-        texts = [p[1:] if p[:1] == FIRST else " " + p for p in whole]
-        self.known.update(zip(whole, (ids.astype("<u4").tobytes() for ids in self.encode(texts)), strict=True))
+        for at in range(0, len(pieces), LEARNED_AT_ONCE):
+            # A piece that opens a text or a line has no space before it.
+            texts = {p: p[1:] if p[:1] == FIRST else p if p[:1] == "\n" else " " + p for p in pieces[at:at + LEARNED_AT_ONCE]}
+            whole = [p for p, text in texts.items() if len(text.split()) == 1 and text[-1:].strip()
+                     and (text[0] in " \n" and text[1:2].strip() or text[0].strip())]
+            self.known.update(zip(whole, (array("I", ids).tobytes() for ids in self.encode([texts[p] for p in whole])),
+                                  strict=True))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null or empty text has none."""
-        split = []
-        for text in texts:
-            pieces = text.split(" ") if text else []
+        split = [text.replace("\n", " \n").split(" ") if text else [] for text in texts]
+        for pieces in split:
             if pieces:
                 pieces[0] = FIRST + pieces[0]
-            split.append(pieces)
         seen = set().union(*split)
-        if new := seen - self.known.keys():
-            self._learn(new if len(self.known) + len(new) <= CACHED_PIECES else seen)
+        new = seen - self.known.keys()
+        if len(self.known) + len(new) > CACHED_PIECES:  # only what is in use now stays
+            self.known = {p: self.known[p] for p in seen - new}
+        self._learn(list(new))
         out = []
         for text, pieces in zip(texts, split, strict=True):
             try:
                 out.append(b"".join(map(self.known.__getitem__, pieces)))
             except TypeError:  # a None among them
-                out.append(next(iter(self.encode([text]))).astype("<u4").tobytes())
+                out.append(array("I", next(iter(self.encode([text])))).tobytes())
         return out
 
 
