@@ -75,13 +75,13 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     hosts = written(hosts.withColumn("domain", F.substring_index("host", ".", -2))
                     .withColumn("suffix", F.substring_index("host", ".", -1)), "hosts")
     pages, good = hosts.agg(F.sum("pages"), F.sum("good")).first()
-    level = hosts.withColumn("all", F.lit("")).select("all").distinct() \
-        .withColumn("expected", F.lit(float((good + 1) / (pages + 2)) if pages else 0.5))
-    above = "all"
+    everywhere = F.lit(float((good + 1) / (pages + 2)) if pages else 0.5)
+    level = above = None
     for name in ("suffix", "domain", "host"):
-        sums = hosts.withColumn("all", F.lit("")).groupBy(name).agg(
-            F.first(above).alias(above), F.sum("pages").alias("pages"), F.sum("good").alias("good"))
-        groups = written(sums.join(level, above), name)
+        sums = hosts.groupBy(name).agg(F.first(above or name).alias("above"), F.sum("pages").alias("pages"),
+                                       F.sum("good").alias("good"))
+        groups = written(sums.join(level.withColumnRenamed(above, "above"), "above") if above
+                         else sums.withColumn("expected", everywhere), name)
         weight = _prior_pages(groups)
         level = groups.select(name, "pages", "good", F.lit(weight).alias("weight"), F.col("expected").alias("prior"),
                               ((F.col("good") + weight * F.col("expected")) / (F.col("pages") + weight)).alias("expected"))
