@@ -1,9 +1,8 @@
 """Date and time column expressions.
 
-Usage files write event times in several layouts. Each layout is checked against the
-whole text with an anchored regular expression, its fields are read from the text's digit
-groups, and the time is built with try_make_timestamp_ntz, so an impossible date such as
-31 February gives null instead of rolling over.
+Usage files write event times in several layouts. Each layout is checked against the whole
+text, its fields are put in ISO order with one replacement, and Spark's own cast reads the
+result, so an impossible date such as 31 February gives null instead of rolling over.
 """
 
 from __future__ import annotations
@@ -13,77 +12,51 @@ from pyspark.sql import functions as F
 
 from promotally.rules import ISO_TIME_PATTERN, TIME_PATTERNS
 
-# Whole-text shape of each supported layout, and where its year, month, day, hour, minute
-# and second sit among the text's digit groups (None: the value 0). yyyyMMdd is one group
-# of eight digits, split by position.
+# Whole-text shape of each supported layout, and its fields in ISO order.
 _LAYOUTS = {
-    "d M yyyy H:mm": (r"^\d{1,2} \d{1,2} \d{4} \d{1,2}:\d{2}$", (2, 1, 0, 3, 4, None)),
-    "yyyy/M/d H:mm": (r"^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}$", (0, 1, 2, 3, 4, None)),
-    "yyyyMMdd H:mm": (r"^\d{8} \d{1,2}:\d{2}$", None),
-    "d/M/yyyy H:mm": (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$", (2, 1, 0, 3, 4, None)),
-    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", (0, 1, 2, 3, 4, 5)),
+    "d M yyyy H:mm": (r"^(\d{1,2}) (\d{1,2}) (\d{4}) (\d{1,2}:\d{2})\z", "$3-$2-$1 $4:00"),
+    "yyyy/M/d H:mm": (r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}:\d{2})\z", "$1-$2-$3 $4:00"),
+    "yyyyMMdd H:mm": (r"^(\d{4})(\d{2})(\d{2}) (\d{1,2}:\d{2})\z", "$1-$2-$3 $4:00"),
+    "d/M/yyyy H:mm": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2})\z", "$3-$2-$1 $4:00"),
+    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\z", "$1"),
 }
 
 # Activation and birth dates: day, month and four-digit year separated by single spaces.
-_DAY_MONTH_YEAR = r"^\d{1,2} \d{1,2} \d{4}$"
+_DAY_MONTH_YEAR = (r"^(\d{1,2}) (\d{1,2}) (\d{4})\z", "$3-$2-$1")
 
 
-def digit_groups(text: Column) -> Column:
-    """The runs of digits in the text, in order, found with one regular-expression pass.
+def _read(text: Column, layout: tuple[str, str], kind: str) -> Column:
+    """text as kind if the whole of it has the layout and names a real day and time, else null."""
+    shape, iso = layout
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso).try_cast(kind))
 
-    Every layout reads its fields from these groups, so a row is scanned for digits once
-    however many layouts are tried (Spark evaluates the shared expression once per row).
-    """
-    return F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
 
-
-def _field(groups: Column, index) -> Column:
-    return F.lit(0) if index is None else F.get(groups, index).try_cast("int")
-
-
-def parse_time(text: Column, pattern: str, groups: Column | None = None) -> Column:
+def parse_time(text: Column, pattern: str) -> Column:
     """text read with one layout as timestamp_ntz; null if it does not match or is no real time."""
-    shape, order = _LAYOUTS[pattern]
-    groups = digit_groups(text) if groups is None else groups
-    if order is None:
-        packed = F.get(groups, 0)
-        year, month, day = (F.substring(packed, start, size).try_cast("int") for start, size in ((1, 4), (5, 2), (7, 2)))
-        hour, minute, second = _field(groups, 1), _field(groups, 2), F.lit(0)
-    else:
-        year, month, day, hour, minute, second = (_field(groups, i) for i in order)
-    valid = (hour < 24) & (minute < 60) & (second < 60)
-    built = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(text.rlike(shape) & valid, built)
+    return _read(text, _LAYOUTS[pattern], "timestamp_ntz")
 
 
 def candidate_times(text: Column) -> list[Column]:
     """One parsed column per candidate layout, in election order."""
-    groups = digit_groups(text)
-    return [parse_time(text, p, groups) for p in TIME_PATTERNS]
+    return [parse_time(text, p) for p in TIME_PATTERNS]
 
 
 def parse_time_per_row(text: Column) -> Column:
     """The first candidate layout that reads the row, else the ISO layout, else null."""
-    groups = digit_groups(text)
-    return F.coalesce(*[parse_time(text, p, groups) for p in TIME_PATTERNS],
-                      parse_time(text, ISO_TIME_PATTERN, groups))
+    return F.coalesce(*candidate_times(text), parse_time(text, ISO_TIME_PATTERN))
 
 
 def parse_time_elected(text: Column, elected: Column) -> Column:
     """Times read with the elected layout (1-based position); the per-row rule when none is."""
-    groups = digit_groups(text)
     branches = F.when(elected.isNull(), parse_time_per_row(text))
     for position, pattern in enumerate(TIME_PATTERNS, start=1):
-        branches = branches.when(elected == position, parse_time(text, pattern, groups))
+        branches = branches.when(elected == position, parse_time(text, pattern))
     return branches
 
 
 def parse_day_month_year(text: Column) -> Column:
     """'dd MM yyyy' text as a date; null if absent, of another shape or no real date."""
-    groups = digit_groups(text)
-    parts = [_field(groups, i) for i in (2, 1, 0)]
-    built = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-    return F.when(text.rlike(_DAY_MONTH_YEAR), built)
+    return _read(text, _DAY_MONTH_YEAR, "date")
 
 
 def week_start(ts: Column) -> Column:

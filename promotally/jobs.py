@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import hashlib
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promotally.functions.phones import canonical_phone_key
+from promotally.functions.phones import canonical_digits, canonical_phone_key
 from promotally.plans import clusters, consolidation, insights, publish, qualification, regional, usage, weekly
 from promotally.session import work_path
 from promotally.rules import DEFAULT_RULES
@@ -91,8 +92,14 @@ def phone_number_forms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_usage_rows(spark: SparkSession, root: str) -> DataFrame:
-    return usage.rejected_usage_rows(read_usage(spark, root), read_cities(spark, root),
-                                     read_event_types(spark, root))
+    """The rejected usage rows, also written as the quarantine table."""
+    rejected = usage.rejected_usage_rows(read_usage(spark, root), read_cities(spark, root),
+                                         read_event_types(spark, root))
+    return publish.quarantine_usage(spark, rejected, output_area(spark, "usage_quarantine", root))
+
+
+def usage_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    return usage.usage_file_quality(read_usage(spark, root), rejected_usage_rows(spark, root))
 
 
 def duplicate_usage_events(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +178,10 @@ def weekly_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 # Regional products
 
 def located_usage(spark: SparkSession, root: str) -> DataFrame:
-    return regional.located_usage(prepared_usage(spark, root), masters(spark, root), read_cities(spark, root))
+    """Located events, joined with a written master table so that Spark can split a hot number."""
+    path = f"{output_area(spark, 'masters', root)}/{uuid4().hex}"
+    masters(spark, root).write.parquet(path)
+    return regional.located_usage(prepared_usage(spark, root), spark.read.parquet(path), read_cities(spark, root))
 
 
 def regional_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -242,6 +252,21 @@ def target_list(spark: SparkSession, root: str) -> DataFrame:
     return insights.target_list(subscriber_details(spark, root))
 
 
+def weekly_regional_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    return insights.weekly_regional_opportunity(subscriber_details(spark, root), read_cities(spark, root))
+
+
+def dormant_reactivations(spark: SparkSession, root: str) -> DataFrame:
+    return insights.dormant_reactivations(prepared_usage(spark, root), canonical_masters(spark, root))
+
+
+def canonical_subscriber_details(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriber-weeks with national and international forms of a number as one subscriber."""
+    prepared = prepared_usage(spark, root)
+    return weekly.subscriber_details(prepared.withColumn("msisdn", canonical_digits(prepared["msisdn"])),
+                                     canonical_masters(spark, root))
+
+
 def top_spenders_weekly(spark: SparkSession, root: str) -> DataFrame:
     return insights.top_spenders_weekly(subscriber_details(spark, root))
 
@@ -312,6 +337,11 @@ def export_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
     return publish.export_analysis_tables(spark, root, output_area(spark, "exports", root))
 
 
+def export_subscriber_files(spark: SparkSession, root: str) -> DataFrame:
+    return publish.export_subscriber_files(spark, consolidate_subscribers(spark, root),
+                                           output_area(spark, "subscriber_files", root))
+
+
 def cluster_usage_table(spark: SparkSession, root: str) -> DataFrame:
     return publish.cluster_usage_table(spark, prepared_usage(spark, root), "usage_clustered",
                                        output_area(spark, "usage_clustered", root))

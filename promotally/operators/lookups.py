@@ -1,8 +1,7 @@
 """Joins against lookups and the subscriber master.
 
-Lookups are broadcast only after their size has been checked against a bound; a lookup
-that has grown past it joins by shuffle like any other table, and adaptive execution may
-still pick a broadcast from run-time statistics.
+No join is hinted: Spark broadcasts a lookup when its measured size allows it, and joins by
+shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -10,31 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """df marked for broadcast if it has at most max_rows rows, else df unchanged.
-
-    The check reads at most max_rows + 1 rows of df, so it stays cheap for a real lookup.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def attach_city(df: DataFrame, cities: DataFrame, id_col: str = "usage_event_city_id") -> DataFrame:
     """Adds city_name and province_name of the lookup row with the event's city id."""
-    lookup = bounded_broadcast(cities.select(
-        F.col("city_id").alias("_city_id"), "city_name", "province_name"))
+    lookup = cities.select(F.col("city_id").alias("_city_id"), "city_name", "province_name")
     return df.join(lookup, df[id_col] == lookup["_city_id"], "left").drop("_city_id")
 
 
 def attach_event_type(df: DataFrame, types: DataFrame, id_col: str = "usage_event_type_id") -> DataFrame:
     """Adds the event type's name from the lookup, null for ids the lookup lacks."""
-    lookup = bounded_broadcast(types.select(
-        F.col("usage_event_type_id").alias("_type_id"), "usage_event_type"))
+    lookup = types.select(F.col("usage_event_type_id").alias("_type_id"), "usage_event_type")
     return df.join(lookup, df[id_col] == lookup["_type_id"], "left").drop("_type_id")
 
 

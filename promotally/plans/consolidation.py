@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from promotally.functions.amounts import trim_space
 from promotally.functions.phones import canonical_phone_key, phone_key
 from promotally.functions.times import parse_day_month_year
-from promotally.operators.lookups import bounded_broadcast
 from promotally.rules import SUBSCRIBER_FEEDS
 
 CONSOLIDATED_COLUMNS = (
@@ -140,8 +139,7 @@ def city_names(cities: DataFrame) -> DataFrame:
 def subscriber_feed_quality(feeds: dict[str, DataFrame], cities: DataFrame) -> DataFrame:
     """Per feed: rows, unusable and repeated phones, missing or bad dates, unknown regions."""
     stacked = stack_feeds(feeds)
-    known = bounded_broadcast(city_names(cities).select("name_key").distinct()
-                              .withColumn("_known", F.lit(True)))
+    known = city_names(cities).select("name_key").distinct().withColumn("_known", F.lit(True))
     with_region = stacked.withColumn("_region_key", fold(F.col("region"))) \
         .join(known, F.col("_region_key") == F.col("name_key"), "left")
     per_phone = stacked.where(F.col("cell_phone_number").isNotNull()) \
@@ -180,6 +178,6 @@ def region_alias_resolution(master: DataFrame, cities: DataFrame) -> DataFrame:
     regions = master.where(F.col("region").isNotNull()).groupBy("region") \
         .agg(F.count(F.lit(1)).alias("subscribers")) \
         .withColumn("_region_key", fold(F.col("region")))
-    names = bounded_broadcast(city_names(cities))
+    names = city_names(cities)
     return regions.join(names, F.col("_region_key") == F.col("name_key"), "left") \
         .select("region", "subscribers", "city_id", "city_name", "province_name")

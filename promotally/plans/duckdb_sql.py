@@ -200,37 +200,6 @@ def _rate(q: str, n: str) -> str:
             f"AS DECIMAL(10,2))")
 
 
-_TRENDS_CTE = f"""
-totals AS (
-  SELECT week_start, count(DISTINCT msisdn) AS total_subscribers, sum(usage_event_revenue) AS total_revenue,
-         count(*) AS total_events
-  FROM timed GROUP BY week_start),
-qualifiers AS (
-  SELECT week_start, msisdn, sum(usage_event_revenue) AS revenue
-  FROM timed GROUP BY week_start, msisdn HAVING sum(usage_event_revenue) >= 30),
-stats AS (
-  SELECT week_start, count(*) AS q, CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_rev
-  FROM qualifiers GROUP BY week_start),
-trends AS (
-  SELECT t.week_start, t.total_subscribers, t.total_revenue, t.total_events,
-         coalesce(s.q, 0) AS qualifying_subscribers, coalesce(s.avg_rev, 0) AS avg_qualifier_revenue,
-         {_rate('coalesce(s.q, 0)', 't.total_subscribers')} AS qualification_rate
-  FROM totals t LEFT JOIN stats s USING (week_start))"""
-
-WEEKLY_TRENDS_SQL = f"WITH {PREPARED_CTE},{_TRENDS_CTE}\nSELECT * FROM trends"
-
-WEEKLY_QUALIFIER_LIST_SQL = f"""WITH {PREPARED_CTE},{_TRENDS_CTE}
-SELECT week_start, msisdn, revenue AS weekly_revenue FROM qualifiers"""
-
-WEEKLY_KPI_SUMMARY_SQL = f"""WITH {PREPARED_CTE},{_TRENDS_CTE}
-SELECT week_start, total_subscribers, qualifying_subscribers, total_revenue, qualification_rate,
-       CASE WHEN qualifying_subscribers > 0 THEN CAST(total_revenue AS DOUBLE) / qualifying_subscribers END
-         AS avg_revenue_per_qualifier,
-       total_events,
-       qualifying_subscribers - lag(qualifying_subscribers) OVER (ORDER BY week_start) AS subscriber_growth,
-       total_revenue - lag(total_revenue) OVER (ORDER BY week_start) AS revenue_growth
-FROM trends"""
-
 _LOCATED_CTE = f"""
 located AS (
   SELECT t.*, coalesce(m.region, c.city_name, 'Unknown') AS region_name, c.province_name,
@@ -244,43 +213,6 @@ SELECT msisdn, usage_event_date_time, usage_event_city_id, usage_event_revenue,
        region_name, province_name, city_name, source_system_name FROM located"""
 
 
-def _regional_sql(pair_on_province: bool) -> str:
-    province = " AND t.province_name IS NOT DISTINCT FROM s.province_name" if pair_on_province else ""
-    return f"""WITH {PREPARED_CTE},{CONSOLIDATED_CTE},{_LOCATED_CTE},
-totals AS (
-  SELECT week_start, region_name, province_name, count(DISTINCT msisdn) AS total_subscribers,
-         sum(usage_event_revenue) AS total_revenue
-  FROM located GROUP BY week_start, region_name, province_name),
-per_sub AS (
-  SELECT week_start, region_name, province_name, msisdn, sum(usage_event_revenue) AS revenue
-  FROM located GROUP BY week_start, region_name, province_name, msisdn HAVING sum(usage_event_revenue) >= 30),
-stats AS (
-  SELECT week_start, region_name, province_name, count(*) AS q,
-         CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_rev
-  FROM per_sub GROUP BY week_start, region_name, province_name)
-SELECT t.week_start, t.region_name, t.province_name, t.total_subscribers, t.total_revenue,
-       coalesce(s.q, 0) AS qualifying_subscribers, coalesce(s.avg_rev, 0) AS avg_qualifier_revenue,
-       {_rate('coalesce(s.q, 0)', 't.total_subscribers')} AS qualification_rate
-FROM totals t LEFT JOIN stats s
-  ON t.week_start = s.week_start AND t.region_name = s.region_name{province}"""
-
-
-REGIONAL_ANALYSIS_SQL = _regional_sql(False)
-REGIONAL_ANALYSIS_BY_PROVINCE_SQL = _regional_sql(True)
-
-TOP_PERFORMING_REGIONS_SQL = f"""WITH regional AS ({REGIONAL_ANALYSIS_SQL}),
-totals AS (
-  SELECT region_name, province_name, CAST(sum(total_subscribers) AS BIGINT) AS total_subscribers,
-         CAST(sum(qualifying_subscribers) AS BIGINT) AS total_qualifiers, sum(total_revenue) AS total_revenue,
-         avg(CAST(qualification_rate AS DOUBLE)) AS avg_qualification_rate
-  FROM regional GROUP BY region_name, province_name)
-SELECT *, CAST(rank() OVER (ORDER BY total_qualifiers DESC) AS INTEGER) AS performance_rank FROM totals"""
-
-WEEKLY_REGION_RANK_SQL = f"""WITH regional AS ({REGIONAL_ANALYSIS_BY_PROVINCE_SQL})
-SELECT week_start, region_name, province_name, qualifying_subscribers, total_revenue, qualification_rate,
-       CAST(rank() OVER (PARTITION BY week_start ORDER BY qualifying_subscribers DESC) AS INTEGER) AS region_rank
-FROM regional"""
-
 _KNOWN = f"known AS (SELECT * FROM ({SUBSCRIBER_DETAILS_SQL}) WHERE msisdn IS NOT NULL)"
 
 THRESHOLD_SWEEP_SQL = f"""WITH {_KNOWN},
@@ -633,26 +565,3 @@ SELECT msisdn, week_start, min(loaded_at) AS alert_loaded_at,
        arg_min(total, loaded_at) AS revenue_at_alert
 FROM running WHERE total >= 30 GROUP BY msisdn, week_start"""
 
-
-def _counts_sql(label: str, products: list[tuple[str, str]], extra: str = "") -> str:
-    return "\nUNION ALL\n".join(f"SELECT '{name}' AS {label}, count(*) AS row_count{extra} FROM ({sql})"
-                                for name, sql in products)
-
-
-REFRESH_CAMPAIGN_SQL = _counts_sql("product", [
-    ("consolidate_subscribers", CONSOLIDATE_SUBSCRIBERS_SQL), ("master_subscribers", MASTER_SUBSCRIBERS_SQL),
-    ("prepare_usage", PREPARE_USAGE_SQL), ("weekly_qualification_report", WEEKLY_QUALIFICATION_REPORT_SQL),
-    ("weekly_trends", WEEKLY_TRENDS_SQL), ("regional_analysis", REGIONAL_ANALYSIS_SQL),
-    ("subscriber_details", SUBSCRIBER_DETAILS_SQL), ("weekly_kpi_summary", WEEKLY_KPI_SUMMARY_SQL),
-    ("top_performing_regions", TOP_PERFORMING_REGIONS_SQL)])
-
-LOAD_CAMPAIGN_TABLES_SQL = _counts_sql("table_name", [
-    ("all_subscribers", CONSOLIDATE_SUBSCRIBERS_SQL), ("master_subscribers", MASTER_SUBSCRIBERS_SQL),
-    ("subscriber_details", SUBSCRIBER_DETAILS_SQL), ("regional_analysis", REGIONAL_ANALYSIS_SQL),
-    ("weekly_summary_trends", WEEKLY_TRENDS_SQL), ("city_lookup", "SELECT * FROM city_lookup"),
-    ("usage_event_lookup", "SELECT * FROM usage_event_types"), ("usage_records", PREPARE_USAGE_SQL)],
-    ", 'loaded' AS status")
-
-EXPORT_ANALYSIS_TABLES_SQL = _counts_sql("file_name", [
-    ("weekly_summary_trends.csv", WEEKLY_TRENDS_SQL), ("regional_analysis.csv", REGIONAL_ANALYSIS_SQL),
-    ("subscriber_details.csv", SUBSCRIBER_DETAILS_SQL)], ", 'ok' AS status")

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promotally.functions.amounts import MONEY
-from promotally.functions.phones import numeric_key
+from promotally.functions.phones import canonical_digits, numeric_key
 from promotally.functions.times import parse_day_month_year, week_start
 from promotally.operators.lookups import attach_city, attach_event_type, attach_master
 from promotally.operators.measures import percent_rate
 from promotally.operators.quantiles import exact_quantile, exact_quantiles
+from promotally.plans.consolidation import city_names, fold
 from promotally.plans.usage import timed
 from promotally.plans.weekly import subscriber_weeks
 from promotally.rules import DEFAULT_RULES, SWEEP_THRESHOLDS, Rules
@@ -230,7 +231,7 @@ def regional_opportunity(details: DataFrame) -> DataFrame:
     best = {"qualification_rate": F.lit(top[0] if top else None).cast("double"),
             "qualifying_weeks": F.lit(top[1] if top else None).cast("bigint"),
             "subscriber_weeks": F.lit(top[2] if top else None).cast("bigint")}
-    needed = ceil_div(best["qualifying_weeks"] * F.col("subscriber_weeks"), best["subscriber_weeks"])
+    needed = ceil_div(best["qualifying_weeks"].cast("decimal(19,0)") * F.col("subscriber_weeks"), best["subscriber_weeks"])
     return per_region.select(
         "region", "subscriber_weeks", "revenue",
         (F.col("revenue").cast("double") / F.col("subscriber_weeks")).alias("revenue_per_subscriber_week"),
@@ -425,3 +426,49 @@ def approx_revenue_quantiles(details: DataFrame, accuracy: int = 10000) -> DataF
         F.count(F.lit(1)).alias("subscriber_weeks"), qs.alias("_q")
     ).select("week_start", "subscriber_weeks", *[F.col("_q")[i].cast("double").alias(n)
                                                  for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def dormant_reactivations(prepared: DataFrame, canonical_master: DataFrame, rules: Rules = DEFAULT_RULES,
+                          weeks_away: int = 2, clock_days: int = 28) -> DataFrame:
+    """Masters active again after weeks_away or more whole weeks without usage, with the week they returned.
+
+    Times more than clock_days before the line was received come from reset device clocks and
+    do not count as activity. The master carries canonical phone keys.
+    """
+    recent = F.col("usage_event_date_time") >= F.col("loaded_at") - F.expr(f"INTERVAL {clock_days} DAYS")
+    weeks = timed(prepared).where(recent) \
+        .groupBy(numeric_key(canonical_digits(F.col("msisdn"))).alias("cell_phone_number"), "week_start") \
+        .agg(F.sum("usage_event_revenue").cast(MONEY).alias("return_revenue"))
+    known = canonical_master.where(F.col("cell_phone_number").isNotNull()) \
+        .select("cell_phone_number", "first_name", "last_name", "region", "source_system_name")
+    before = F.lag("week_start").over(Window.partitionBy("cell_phone_number").orderBy("week_start"))
+    away = (F.datediff("week_start", "last_active_week") / 7 - 1).cast("int")
+    return weeks.where(F.col("cell_phone_number").isNotNull()).withColumn("last_active_week", before) \
+        .withColumn("dormant_weeks", away).where(F.col("dormant_weeks") >= weeks_away) \
+        .join(known, "cell_phone_number").select(
+            "cell_phone_number", F.col("week_start").alias("return_week"), "last_active_week", "dormant_weeks",
+            "return_revenue", (F.col("return_revenue") >= F.lit(rules.threshold)).cast("int").alias("is_qualifying"),
+            "first_name", "last_name", "region", "source_system_name")
+
+
+def weekly_regional_opportunity(details: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per week and region: revenue per subscriber-week, rate, gap to the week's best region, qualifiers to close it.
+
+    Regions are the lookup's cities, so that different spellings of one are pooled.
+    """
+    names = city_names(cities).groupBy("name_key").agg(F.min_by("city_name", "city_id").alias("_city"))
+    rows = known_numbers(details).join(names, fold(F.col("region")) == F.col("name_key"), "left")
+    per_region = rows.groupBy("week_start", F.coalesce("_city", F.lit(UNKNOWN)).alias("region")).agg(
+        F.count(F.lit(1)).alias("subscriber_weeks"), F.sum("weekly_revenue").cast(MONEY).alias("revenue"),
+        F.count_if(_qualifies()).alias("qualifying_weeks")) \
+        .withColumn("qualification_rate", F.col("qualifying_weeks") * 100.0 / F.col("subscriber_weeks"))
+    best = F.max(F.struct("qualification_rate", "qualifying_weeks", "subscriber_weeks")) \
+        .over(Window.partitionBy("week_start"))
+    needed = ceil_div(F.col("_best.qualifying_weeks").cast("decimal(19,0)") * F.col("subscriber_weeks"),
+                      F.col("_best.subscriber_weeks"))
+    return per_region.withColumn("_best", best).select(
+        "week_start", "region", "subscriber_weeks", "revenue",
+        (F.col("revenue").cast("double") / F.col("subscriber_weeks")).alias("revenue_per_subscriber_week"),
+        "qualifying_weeks", "qualification_rate", F.col("_best.qualification_rate").alias("best_rate"),
+        (F.col("_best.qualification_rate") - F.col("qualification_rate")).alias("rate_gap"),
+        F.greatest(needed - F.col("qualifying_weeks"), F.lit(0)).cast("bigint").alias("extra_qualifiers"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ def refresh_campaign(spark: SparkSession, raw_root: str, out_root: str,
     """Compute and write every campaign product from the raw tables; one status row each.
 
     Any failure propagates, so the job never reports success for a partial refresh. The
-    two views are registered over this run's written tables. With a report_date, the
-    qualification report is also kept under that run date, a rerun that day replacing it.
+    two views are registered over this run's written tables. The qualification report is also
+    kept under report_date, or else the date of the last usage received, a rerun replacing it.
     """
     out = out_root.rstrip("/")
     written: dict[str, DataFrame] = {}
@@ -71,6 +72,9 @@ def refresh_campaign(spark: SparkSession, raw_root: str, out_root: str,
         written[name] = _persist(spark, df, f"{out}/{name}")
         df.createOrReplaceTempView(name)
 
+    if report_date is None:
+        received = prepared.agg(F.max("loaded_at")).first()[0]
+        report_date = received.date() if received else None
     if report_date is not None:
         sinks.write_dated_report(written["weekly_qualification_report"], f"{out}/qualification_reports",
                                  report_date.strftime("%Y%m%d"))
@@ -106,7 +110,7 @@ def load_campaign_tables(spark: SparkSession, raw_root: str, tables_root: str,
             status.append((name, 0, "empty"))
             continue
         sinks.write_named_table(df, name, f"{out}/{name}")
-        status.append((name, spark.table(name).count(), "loaded"))
+        status.append((name, spark.read.parquet(f"{out}/{name}").count(), "loaded"))
     return spark.createDataFrame(status, "table_name string, row_count bigint, status string")
 
 
@@ -143,47 +147,72 @@ def export_analysis_tables(spark: SparkSession, raw_root: str, export_root: str,
     return spark.createDataFrame(status, "file_name string, row_count bigint, status string")
 
 
-# Buckets of the clustered usage table: rows of one number share a bucket file per date.
-USAGE_BUCKETS = 16
+def export_subscriber_files(spark: SparkSession, consolidated: DataFrame, export_root: str) -> DataFrame:
+    """Export all subscriber records and the masters as CSV in phone order; one status row per file.
+
+    Every phone number's first line in the file of all records is its master.
+    """
+    status = []
+    for file_name, rows in (("combined_subscribers_all.csv", consolidated),
+                            ("combined_subscribers_master.csv",
+                             consolidated.where("is_master_record").drop("is_master_record"))):
+        path = f"{export_root.rstrip('/')}/{file_name}"
+        sinks.write_csv(consolidation.order_subscribers(rows), path)
+        lines, phones = sinks.read_csv(spark, path, rows.schema).agg(
+            F.count(F.lit(1)), F.count_distinct("cell_phone_number")).first()
+        status.append((file_name, lines, phones))
+    return spark.createDataFrame(status, "file_name string, row_count bigint, phone_numbers bigint")
+
+
+def quarantine_usage(spark: SparkSession, rejected: DataFrame, path: str) -> DataFrame:
+    """Replace the quarantine table at path with the rejected usage rows, and return it."""
+    return _persist(spark, rejected, path)
 
 
 def cluster_usage_table(spark: SparkSession, prepared: DataFrame, name: str, path: str) -> DataFrame:
-    """Write cleaned usage partitioned by event date, bucketed and sorted by number, then city.
+    """Write cleaned usage partitioned by event date, each file with few cities and sorted by number.
 
-    A lookup by date prunes partitions; by number reads one bucket per partition; by city
-    uses the sorted row groups' statistics.
+    A lookup by date reads one partition, by city the files whose range has it, and by number
+    the matching stretch of each file. Spark sizes the ranges by the data, so the number of
+    files follows it.
     """
-    rows = prepared.withColumn("event_date", F.to_date("usage_event_date_time"))
-    sinks.write_named_table(rows, name, path, partition_by=["event_date"],
-                            bucket_by=(USAGE_BUCKETS, ["msisdn"]), sort_by=["msisdn", "usage_event_city_id"])
+    rows = prepared.withColumn("event_date", F.to_date("usage_event_date_time")) \
+        .repartitionByRange("event_date", "usage_event_city_id", "msisdn").sortWithinPartitions("event_date", "msisdn")
+    sinks.write_named_table(rows, name, path, partition_by=["event_date"])
     return spark.table(name).select(*PREPARED_COLUMNS, "event_date")
 
 
-def load_usage_batch(raw_usage: DataFrame, batch: str, target: str) -> None:
-    """Clean one weekly file's rows (per-row time rule) and replace that batch in target."""
-    rows = usage.prepare_usage_per_row(raw_usage.where(F.col("source_file") == batch))
-    sinks.write_parquet(rows, target, ["source_file"])
+def _logged_batches(spark: SparkSession, log: str) -> set[str]:
+    """The files that the batch log names; none before the first load."""
+    try:
+        return {r[0] for r in spark.read.parquet(log).select("source_file").distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
 
 
 def incremental_usage_load(spark: SparkSession, raw_usage: DataFrame, target: str, log: str,
                            batches: list[str] | None = None) -> DataFrame:
-    """Load weekly files one at a time into target, recording each in the batch log.
+    """Load weekly files into target (per-row time rule), recording each in the batch log.
 
     Without explicit batches, loads every file not yet in the log, so a stopped load
-    resumes where it ended. Loading a batch again replaces its rows. Returns the table.
+    resumes where it ended. Loading a batch again replaces its rows, even if it has none
+    now. All files load in one partitioned write. Returns the table.
     """
-    if batches is None:
-        present = [r[0] for r in raw_usage.select("source_file").distinct().collect()]
-        done = set()
-        try:
-            done = {r[0] for r in spark.read.parquet(log).select("source_file").distinct().collect()}
-        except Exception:
-            done = set()
-        batches = sorted(b for b in present if b not in done)
-    for batch in batches:
-        load_usage_batch(raw_usage, batch, target)
-        spark.createDataFrame([(batch,)], "source_file string").write.mode("append").parquet(log)
-    return spark.read.parquet(target).select(*PREPARED_COLUMNS)
+    present = {r[0] for r in raw_usage.select("source_file").distinct().collect()}
+    done = _logged_batches(spark, log)
+    wanted = present - done if batches is None else set(batches)
+    rows = usage.prepare_usage_per_row(raw_usage)
+    if wanted & present:
+        sinks.write_parquet(rows.where(F.col("source_file").isin(sorted(wanted & present))), target, ["source_file"])
+    for batch in sorted(wanted - present):
+        sinks.write_partition(rows.limit(0), target, "source_file", batch)
+    if wanted:
+        spark.createDataFrame([(b,) for b in sorted(wanted)], "source_file string").write.mode("append").parquet(log)
+    elif not done:
+        return rows.select(*PREPARED_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(target).select(*PREPARED_COLUMNS)
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -205,6 +234,3 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         result = result.unionByName(p)
     return result
 
-
-def report_date_of(day: date) -> str:
-    return day.strftime("%Y%m%d")

@@ -17,7 +17,6 @@ from promotally.functions.amounts import MONEY, clean_amount, parse_amount
 from promotally.functions.phones import canonical_digits, digits_only, numeric_key
 from promotally.functions.times import (candidate_times, micros_between, parse_time_elected,
                                         parse_time_per_row, week_start)
-from promotally.operators.lookups import bounded_broadcast
 from promotally.rules import TIME_PATTERNS
 from promotally.sources.tables import USAGE_LINE_COLUMNS
 
@@ -169,8 +168,8 @@ def phone_number_forms(usage: DataFrame) -> DataFrame:
 
 def rejected_usage_rows(usage: DataFrame, cities: DataFrame, types: DataFrame) -> DataFrame:
     """Raw rows failing validation, each with its sorted reason codes."""
-    city_ids = bounded_broadcast(cities.select(F.col("city_id").alias("_city")).distinct())
-    type_ids = bounded_broadcast(types.select(F.col("usage_event_type_id").alias("_type")).distinct())
+    city_ids = cities.select(F.col("city_id").alias("_city")).distinct()
+    type_ids = types.select(F.col("usage_event_type_id").alias("_type")).distinct()
     checked = usage.withColumn("_time", elected_time(usage)) \
         .join(city_ids, F.col("usage_event_city_id") == F.col("_city"), "left") \
         .join(type_ids, F.col("usage_event_type_id") == F.col("_type"), "left")
@@ -191,6 +190,19 @@ def rejection_counts(rejected: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
+REASONS = ("bad_msisdn", "bad_time", "bad_revenue", "unknown_city", "unknown_type")
+
+
+def usage_file_quality(usage: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per weekly file: rows received, rows rejected, the count per reason, and the rejected share."""
+    received = usage.groupBy("source_file").agg(F.count(F.lit(1)).alias("received_rows"))
+    counts = rejected.groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected_rows"), *[
+        F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in REASONS])
+    return received.join(counts, "source_file", "left").na.fill(0, ["rejected_rows", *REASONS]) \
+        .withColumn("rejected_share", F.col("rejected_rows") / F.col("received_rows")) \
+        .select("source_file", "received_rows", "rejected_rows", *REASONS, "rejected_share")
+
+
 def duplicate_usage_events(usage: DataFrame) -> DataFrame:
     """Groups of two or more raw lines equal in their nine line columns (nulls equal)."""
     return usage.groupBy(*USAGE_LINE_COLUMNS).agg(
@@ -231,6 +243,3 @@ def city_join_coverage(usage: DataFrame, cities: DataFrame) -> DataFrame:
         F.count_if(F.col("_copies") > 1).alias("duplicate_lookup_ids"),
         F.count_if(in_lookup & ~in_usage & F.col("city_id").isNotNull()).alias("unused_lookup_ids"))
 
-
-def money(value) -> Column:
-    return F.lit(value).cast(MONEY)

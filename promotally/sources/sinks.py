@@ -6,43 +6,47 @@ only some partitions change), so rerunning a job never appends a second copy.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at path (only the written partitions when partitioned)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if partition_by else "static")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_named_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None,
-                      bucket_by: tuple[int, list[str]] | None = None, sort_by: list[str] | None = None) -> None:
-    """Replace the catalog table name, stored as Parquet at path."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+def write_partition(df: DataFrame, root: str, column: str, value: str) -> None:
+    """Replace one partition of the table at root with df, also when df has no rows."""
+    write_parquet(df.drop(column), f"{root.rstrip('/')}/{column}={quote(value, safe='')}")
+
+
+def write_named_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the whole catalog table name, stored as Parquet at path."""
+    writer = df.write.mode("overwrite").format("parquet").option("path", path) \
+        .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(bucket_by[0], *bucket_by[1])
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
     writer.saveAsTable(name)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a headed, comma-separated export at path; nulls are empty fields."""
+    """Replace a headed, comma-separated export at path; nulls are empty fields, texts keep their outer spaces."""
     df.write.mode("overwrite").option("header", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a headed export with the product's schema (a StructType or DDL string)."""
     return spark.read.schema(schema).option("header", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("mode", "FAILFAST").csv(path)
 
 
 def write_dated_report(df: DataFrame, root: str, report_date: str) -> None:
     """Keep one report per run date (yyyyMMdd) below root; a rerun that day replaces it."""
-    from pyspark.sql import functions as F
-    write_parquet(df.withColumn("report_date", F.lit(report_date)), root, ["report_date"])
+    write_partition(df, root, "report_date", report_date)

@@ -5,14 +5,13 @@ stream, keeps its progress (and any state) in a checkpoint folder, and writes to
 that is exactly-once across stops and restarts:
 
 - ingest: per-row cleaning into a Parquet file sink (the sink's log makes it exactly-once);
-- dedup: re-sent lines dropped with a 14-day watermark on arrival time, so the remembered
-  keys stay bounded to that horizon;
+- dedup: each batch is compared with the lines of the 14 days before, which is all it remembers;
 - weekly trends: each micro-batch adds its per-(week, msisdn) deltas to a table partitioned
   by week and batch, then rewrites the weekly rows of the weeks it touched. Both writes
   replace exactly their own partitions, so replaying a batch after a failure is harmless,
   and events of any lateness still count;
-- qualification alerts: running revenue per (msisdn, week) kept in Spark's state store,
-  with one alert the first time it reaches the threshold.
+- qualification alerts: revenue per (msisdn, week) kept as sums per batch, with one alert the
+  first time it reaches the threshold.
 
 The jobs start a query and return it; callers wait with awaitTermination() or
 processAllAvailable(). With trigger(availableNow=True) a run processes everything that has
@@ -23,11 +22,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from promotally.functions.amounts import MONEY
 from promotally.plans.usage import prepare_usage_per_row, timed
@@ -35,8 +32,8 @@ from promotally.rules import DEFAULT_RULES, Rules
 from promotally.sources import sinks
 from promotally.sources.tables import USAGE_LINE_COLUMNS, USAGE_SCHEMA
 
-# Horizon within which a re-sent usage line is recognised as a copy.
-DEDUP_HORIZON = "14 days"
+# Days within which a re-sent usage line is recognised as a copy.
+DEDUP_DAYS = 14
 
 
 def usage_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,15 +56,57 @@ def start_usage_ingest(stream: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, available_now).start(output)
 
 
+def _start_batches(rows: DataFrame, apply_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run apply_batch(batch, batch_id) on every micro-batch."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
+    return _trigger(writer, available_now).start()
+
+
+def first_arrivals(lines: DataFrame, remembered: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The lines to keep, and the latest arrival of every line within the horizon.
+
+    A line is dropped if an equal one, kept or not, arrived up to DEDUP_DAYS earlier. Copies
+    of one arrival time count once. remembered is the second result for the lines before.
+    """
+    key = list(USAGE_LINE_COLUMNS)
+    arrivals = lines.groupBy(*key, "loaded_at").agg(F.min("source_file").alias("source_file")) \
+        .withColumn("is_new", F.lit(True))
+    if remembered is not None:
+        arrivals = arrivals.unionByName(remembered.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    before = F.max("loaded_at").over(Window.partitionBy(*key).orderBy("loaded_at", "is_new")
+                                     .rowsBetween(Window.unboundedPreceding, -1))
+    horizon = F.expr(f"INTERVAL {DEDUP_DAYS} DAYS")
+    kept = arrivals.withColumn("_before", before) \
+        .where(F.col("is_new") & (F.col("_before").isNull() | (F.col("_before") < F.col("loaded_at") - horizon)))
+    latest = arrivals.groupBy(*key).agg(F.max("loaded_at").alias("loaded_at"))
+    newest = latest.agg(F.max("loaded_at")).first()[0]
+    if newest is not None:
+        latest = latest.where(F.col("loaded_at") >= F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz") - horizon)
+    return kept.select(*lines.columns), latest
+
+
 def start_usage_dedup(stream: DataFrame, output: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep the first arrival of each usage line; drop copies received within the horizon."""
-    # Watermarks need a zoned timestamp; the arrival time is cast only to drive state expiry.
-    kept = stream.withColumn("_arrival", F.col("loaded_at").cast("timestamp")) \
-        .withWatermark("_arrival", DEDUP_HORIZON) \
-        .dropDuplicatesWithinWatermark(list(USAGE_LINE_COLUMNS)).drop("_arrival")
-    writer = kept.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(output)
+    """Keep the first arrival of each usage line; drop copies received within the horizon.
+
+    output holds kept/ (one partition per batch) and two alternating tables of remembered
+    lines. A batch reads the table of the batch before and replaces the other one, so
+    replaying it after a failure gives the same result.
+    """
+    spark = stream.sparkSession
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.parquet(f"{output}/remembered-{(batch_id + 1) % 2}") if batch_id else None
+        kept, latest = first_arrivals(batch, before)
+        sinks.write_partition(kept, f"{output}/kept", "batch_id", str(batch_id))
+        sinks.write_parquet(latest, f"{output}/remembered-{batch_id % 2}")
+
+    return _start_batches(stream, apply_batch, checkpoint, available_now)
+
+
+def read_kept_usage(spark: SparkSession, output: str) -> DataFrame:
+    """The usage lines kept by start_usage_dedup."""
+    return spark.read.parquet(f"{output}/kept").drop("batch_id")
 
 
 def weekly_rows(subscriber_weeks: DataFrame, threshold: Decimal) -> DataFrame:
@@ -94,16 +133,14 @@ def start_weekly_trends(stream: DataFrame, state_root: str, checkpoint: str,
             F.sum("usage_event_revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("events")) \
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         sinks.write_parquet(deltas, deltas_path, ["week_start", "batch_id"])
-        touched = [r[0] for r in deltas.select("week_start").distinct().collect()]
+        touched = [r[0] for r in batch.select("week_start").distinct().collect()]
         if not touched:
             return
         current = spark.read.parquet(deltas_path).where(F.col("week_start").isin(touched)) \
             .groupBy("week_start", "msisdn").agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
         sinks.write_parquet(weekly_rows(current, rules.threshold), weekly_path, ["week_start"])
 
-    writer = timed(prepare_usage_per_row(stream)).writeStream \
-        .option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
-    return _trigger(writer, available_now).start()
+    return _start_batches(timed(prepare_usage_per_row(stream)), apply_batch, checkpoint, available_now)
 
 
 def read_weekly_trends(spark: SparkSession, state_root: str) -> DataFrame:
@@ -113,40 +150,45 @@ def read_weekly_trends(spark: SparkSession, state_root: str) -> DataFrame:
         "total_events", "qualifying_subscribers")
 
 
-ALERT_SCHEMA = "msisdn string, week_start date, alert_loaded_at timestamp_ntz, revenue_at_alert decimal(18,4)"
-_ALERT_STATE = "revenue string, alerted boolean"
-
-
-def _alert_step(threshold: Decimal):
-    def step(key, batches, state):
-        msisdn, week = key
-        total, alerted = (Decimal(state.get[0]), state.get[1]) if state.exists else (Decimal(0), False)
-        frame = pd.concat(list(batches), ignore_index=True)
-        per_arrival = frame.groupby("loaded_at", sort=True)["usage_event_revenue"] \
-            .apply(lambda s: sum((Decimal(v) for v in s), Decimal(0)))
-        out = []
-        for loaded_at, amount in per_arrival.items():
-            total += amount
-            if not alerted and total >= threshold:
-                alerted = True
-                out.append((msisdn, week, loaded_at, total))
-        state.update((str(total), alerted))
-        if out:
-            yield pd.DataFrame(out, columns=["msisdn", "week_start", "alert_loaded_at", "revenue_at_alert"])
-    return step
-
-
 def start_qualification_alerts(stream: DataFrame, output: str, checkpoint: str,
                                rules: Rules = DEFAULT_RULES, available_now: bool = True) -> StreamingQuery:
     """Emit one alert per (msisdn, week) when its running revenue first reaches the threshold.
 
-    Rows that share a loaded_at arrive together and are added as one step, in loaded_at
-    order within a micro-batch; running totals are exact decimals kept as text in the
-    state store, and the file sink makes every alert exactly-once across restarts.
+    Rows of one arrival time are added as one step. They are summed before anything else, so a
+    number with a large share of all rows costs no more than others. output holds alerts/ and
+    sums/, the revenue of each subscriber-week per batch; a batch reads the sums of the weeks
+    it touches from the batches before it, and replaces only its own partitions, so a replay
+    emits nothing twice.
     """
+    spark = stream.sparkSession
     rows = timed(prepare_usage_per_row(stream)).where(F.col("msisdn").isNotNull()) \
         .select("msisdn", "week_start", "loaded_at", "usage_event_revenue")
-    alerts = rows.groupBy("msisdn", "week_start").applyInPandasWithState(
-        _alert_step(rules.threshold), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(output)
+    key = ["msisdn", "week_start"]
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        steps = batch.groupBy(*key, "loaded_at").agg(F.sum("usage_event_revenue").cast(MONEY).alias("revenue")) \
+            .withColumn("alerted", F.lit(False))
+        if batch_id:
+            weeks = [r[0] for r in batch.select("week_start").distinct().collect()]
+            before = spark.read.parquet(f"{output}/sums") \
+                .where(F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id)) \
+                .groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.max("alerted").alias("alerted"))
+            steps = steps.unionByName(before.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+        order = Window.partitionBy(*key).orderBy(F.col("loaded_at").asc_nulls_first())
+        running = steps.withColumn("total", F.sum("revenue").over(order).cast(MONEY)) \
+            .withColumn("done", F.max("alerted").over(order))
+        reached = running.where(F.col("loaded_at").isNotNull() & ~F.col("done") & (F.col("total") >= F.lit(rules.threshold)))
+        alerts = reached.groupBy(*key).agg(F.min("loaded_at").alias("alert_loaded_at"),
+                                           F.min_by("total", "loaded_at").alias("revenue_at_alert"))
+        sinks.write_partition(alerts, f"{output}/alerts", "batch_id", str(batch_id))
+        sums = steps.where(F.col("loaded_at").isNotNull()).groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+        own = spark.read.schema(alerts.schema).parquet(f"{output}/alerts/batch_id={batch_id}").select(*key, F.lit(True).alias("alerted"))
+        sinks.write_parquet(sums.join(own, key, "left").na.fill(False, ["alerted"])
+                            .withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{output}/sums", ["week_start", "batch_id"])
+
+    return _start_batches(rows, apply_batch, checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts emitted by start_qualification_alerts."""
+    return spark.read.parquet(f"{output}/alerts").drop("batch_id")

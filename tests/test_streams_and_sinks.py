@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from hand_tables import usage_rows, write_tables
-from promotally.plans import publish, usage, weekly
-from promotally.sources.tables import read_usage
+from promotally.plans import consolidation, publish, usage, weekly
+from promotally.sources import sinks
+from promotally.sources.tables import USAGE_SCHEMA, read_feeds, read_usage
 from promotally.streaming import usage_streams
 
 
@@ -36,7 +38,7 @@ def test_stream_ingest_and_dedup(spark, scratch):
     assert spark.read.parquet(f"{scratch}/ingest").count() == read_usage(spark, root).count()
     _land_in_two_parts(spark, root, f"{scratch}/landing2", lambda s: usage_streams.start_usage_dedup(
         s, f"{scratch}/dedup", f"{scratch}/dedup_cp"))
-    kept = spark.read.parquet(f"{scratch}/dedup")
+    kept = usage_streams.read_kept_usage(spark, f"{scratch}/dedup")
     assert kept.count() == 10
     assert kept.where(F.col("loaded_at") == F.lit("2025-07-14 09:00:00").cast("timestamp_ntz")).count() == 2
 
@@ -51,7 +53,75 @@ def test_stream_weekly_trends_equal_batch(spark, scratch):
     batch = weekly.weekly_trends(usage.prepare_usage_per_row(read_usage(spark, root))).collect()
     assert set(streamed) == {r.week_start for r in batch}
     for r in batch:
-        assert streamed[r.week_start][1:4] == (r.total_subscribers, r.total_revenue, r.total_events)
+        assert streamed[r.week_start][1:] == (r.total_subscribers, r.total_revenue, r.total_events,
+                                              r.qualifying_subscribers)
+
+
+def _arrivals(spark, days):
+    """The same made-up usage line received on several days of July and August 2025."""
+    line = usage_rows()[0][:9]
+    rows = [(*line, f"file_{d}.csv", dt.datetime(2025, 7, 1) + dt.timedelta(days=d)) for d in days]
+    return spark.createDataFrame(rows, USAGE_SCHEMA)
+
+
+def test_dedup_keeps_copies_beyond_the_horizon_however_batches_fall(spark, scratch):
+    # Day 7 repeats day 0 and day 20 repeats day 7; day 41 is 21 days after day 20.
+    days, expected = [7, 0, 20, 41, 0], [0, 41]
+    for n, parts in enumerate(([days], [[0, 0], [7], [20, 41]])):
+        area = f"{scratch}/{n}"
+        for part in parts:
+            _arrivals(spark, part).write.mode("append").parquet(f"{area}/landing")
+            for _ in range(2):  # the second run finds nothing new and must add nothing
+                usage_streams.start_usage_dedup(usage_streams.usage_stream(spark, f"{area}/landing"),
+                                                f"{area}/out", f"{area}/cp").awaitTermination()
+        kept = usage_streams.read_kept_usage(spark, f"{area}/out").collect()
+        assert sorted((r.loaded_at - dt.datetime(2025, 7, 1)).days for r in kept) == expected
+
+
+def test_alert_comes_once_at_the_arrival_that_reaches_the_threshold(spark, scratch):
+    def line(amount, day):  # made-up rows of one number in one week
+        return ("27700000001", "1 7 2025 10:00", 1, 1, 1.0, "bytes", 1.0, "MB", amount, "f.csv", dt.datetime(2025, 7, day))
+
+    for part in ([line("20,00", 2)], [line("5,00", 3), line("6,00", 3), line("50,00", 4)], [line("-40,00", 5), line("90,00", 6)]):
+        spark.createDataFrame(part, USAGE_SCHEMA).write.mode("append").parquet(f"{scratch}/landing")
+        usage_streams.start_qualification_alerts(usage_streams.usage_stream(spark, f"{scratch}/landing"),
+                                                 f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    alerts = [tuple(r) for r in usage_streams.read_alerts(spark, f"{scratch}/out").collect()]
+    assert alerts == [("27700000001", dt.date(2025, 6, 30), dt.datetime(2025, 7, 3), Decimal("31.0000"))]
+
+
+def test_csv_export_reads_back_equal(spark, scratch):
+    df = spark.createDataFrame([(" padded ", 1), ("a,\"b\"", 2), (None, 3), ("end  ", None)], "name string, n int")
+    sinks.write_csv(df, f"{scratch}/csv")
+    assert sorted(map(str, sinks.read_csv(spark, f"{scratch}/csv", df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_rewrites_leave_no_old_rows(spark, scratch):
+    root = write_tables(spark, f"{scratch}/tables")
+    prepared = usage.prepare_usage(read_usage(spark, root))
+    for rows in (prepared, prepared.where("usage_event_city_id = 1")):
+        table = publish.cluster_usage_table(spark, rows, "usage_rewritten", f"{scratch}/clustered")
+        assert table.count() == rows.count()
+    publish.incremental_usage_load(spark, read_usage(spark, root), f"{scratch}/t", f"{scratch}/log")
+    emptied = publish.incremental_usage_load(spark, read_usage(spark, root).limit(0), f"{scratch}/t", f"{scratch}/log",
+                                             batches=["usage_week_01.csv"])
+    assert emptied.count() == 0
+    for rows in (prepared.select("msisdn"), prepared.select("msisdn").limit(0)):
+        sinks.write_dated_report(rows, f"{scratch}/reports", "20250721")
+    assert spark.read.parquet(f"{scratch}/reports/report_date=20250721").count() == 0
+
+
+def test_subscriber_files_are_in_phone_order(spark, scratch):
+    root = write_tables(spark, f"{scratch}/tables")
+    consolidated = consolidation.consolidate_subscribers(read_feeds(spark, root))
+    status = {r.file_name: r for r in publish.export_subscriber_files(spark, consolidated, scratch).collect()}
+    every, masters = status["combined_subscribers_all.csv"], status["combined_subscribers_master.csv"]
+    assert every.row_count == consolidated.count() and every.phone_numbers == masters.phone_numbers
+    lines = sinks.read_csv(spark, f"{scratch}/combined_subscribers_all.csv", consolidated.schema).collect()
+    first = {}
+    for r in lines:
+        first.setdefault(r.cell_phone_number, r.is_master_record)
+    assert all(first.values())
 
 
 def test_refresh_is_repeatable_and_exports_read_back(spark, scratch):
