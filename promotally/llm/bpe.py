@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promotally.llm.storage import read_table
-from promotally.llm.tokenizer_cache import PieceCache, TokenizerFile, default_tokenizer, grouped_texts, id_lists
+from promotally.llm.tokenizer_cache import PieceCache, TokenizerFile, default_tokenizer, id_lists
+from promotally.llm.words import row_groups
 
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -222,10 +223,9 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, cache = _merger(source)
         for batch in batches:
-            for first, texts in grouped_texts(batch[text]):
-                part = batch.slice(first, len(texts))
-                rest = [part[f.name] for f in schema.fields[:-1]]
-                yield pa.RecordBatch.from_arrays([*rest, id_lists(cache(texts))], names=schema.names)
+            for rows in row_groups(batch, text):
+                yield pa.RecordBatch.from_arrays([*(rows[f.name] for f in schema.fields[:-1]),
+                                                  id_lists(cache(rows[text].to_pylist()))], names=schema.names)
 
     return df.mapInArrow(encode, schema)
 

@@ -14,6 +14,7 @@ exception positions (1 each), exception high bits (4 each).
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -23,9 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from promotally.llm.storage import read_table
-from promotally.llm.tokenizer_cache import PieceCache, TokenizerFile, default_tokenizer, grouped_texts
+from promotally.llm.tokenizer_cache import PieceCache, TokenizerFile, default_tokenizer
+from promotally.llm.words import row_groups
 from promotally.session import work_path
 
 BLOCK = 128
@@ -33,6 +36,8 @@ BLOCK = 128
 FITTING = 0.9
 # A page ends with the document that brings it to so many ids.
 PAGE_IDS = 1 << 18
+# Pieces of text whose ids a worker remembers; the library needs memory of its own beside them.
+KNOWN_PIECES = 400_000
 PAGE_SCHEMA = "part int, first_id bigint, n_ids bigint, doc_ids array<bigint>, counts array<int>, data binary"
 
 
@@ -93,8 +98,8 @@ class _LibraryEncoder:
     """The tokenizers library's encoder, without special tokens, truncation or padding."""
 
     def __init__(self, source: str):
-        from tokenizers import Tokenizer
-
+        # Spark runs a worker for each core already. The library reads this when it first encodes.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -114,7 +119,7 @@ def _pages(source: TokenizerFile, end_id: int):
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if source.id not in _workers:
             _workers.clear()
-            _workers[source.id] = PieceCache(_LibraryEncoder(source.value))
+            _workers[source.id] = PieceCache(_LibraryEncoder(source.value), KNOWN_PIECES)
         cache, part = _workers[source.id], TaskContext.get().partitionId()
         first, held, docs, encoded = 0, 0, [], []
 
@@ -127,9 +132,8 @@ def _pages(source: TokenizerFile, end_id: int):
                 ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("data", pa.binary())]))
 
         for batch in batches:
-            for at, texts in grouped_texts(batch["text"]):
-                ids = batch["doc_id"].slice(at, len(texts)).to_pylist()
-                for doc, tokens in zip(ids, cache(texts), strict=True):
+            for rows in row_groups(batch, "text"):
+                for doc, tokens in zip(rows["doc_id"].to_pylist(), cache(rows["text"].to_pylist()), strict=True):
                     docs.append(doc)
                     encoded.append(tokens + end)
                     held += len(encoded[-1]) // 4

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 CACHED_PIECES = 750_000
 # New pieces given to the encoder at a time.
 LEARNED_AT_ONCE = 5_000
-# Texts are encoded in groups of about so many characters, to bound the memory of a worker.
-GROUP_CHARACTERS = 2_000_000
 # Marks the piece at the start of a text, before which no space stands. No piece holds a space.
 FIRST = " "
 
@@ -47,8 +45,8 @@ class TokenizerFile:
 class PieceCache:
     """Ids of texts, as 32-bit integers, by an encoder of lists of texts."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = CACHED_PIECES):
+        self.encode, self.limit = encode, limit
         self.known: dict[str, bytes | None] = {}
 
     def _learn(self, pieces: list[str]) -> None:
@@ -70,7 +68,7 @@ class PieceCache:
                 pieces[0] = FIRST + pieces[0]
         seen = set().union(*split)
         new = seen - self.known.keys()
-        if len(self.known) + len(new) > CACHED_PIECES:  # only what is in use now stays
+        if len(self.known) + len(new) > self.limit:  # only what is in use now stays
             self.known = {p: self.known[p] for p in seen - new}
         self._learn(list(new))
         out = []
@@ -82,19 +80,6 @@ class PieceCache:
         return out
 
 
-def grouped_texts(column: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
-    """Consecutive texts of an Arrow column in groups of bounded size, with each group's first row."""
-    texts, first, size = [], 0, 0
-    for at, text in enumerate(column.to_pylist()):
-        texts.append(text)
-        size += len(text or "")
-        if size >= GROUP_CHARACTERS:
-            yield first, texts
-            texts, first, size = [], at + 1, 0
-    if texts:
-        yield first, texts
-
-
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """Arrow lists of 32-bit ids."""
     ends = np.cumsum([0, *map(len, encoded)]) // 4
