@@ -23,12 +23,12 @@ from promotally.llm.words import PUNCTUATION, row_groups, words_of
 # Words fall on so many terms by their hash.
 TERMS = 4096
 # Directions kept, and the random ones that the decomposition starts from.
-DIRECTIONS = 56
-SKETCH = 64
+DIRECTIONS = 64
+SKETCH = 72
 # Words in a passage of the decomposed matrix; searched passages begin at every STRIDE words.
 PASSAGE_WORDS = 32
 STRIDE = 8
-CLOSE = 0.63
+CLOSE = 0.6
 # The share of an item's words, and of its last quarter, that a document must hold in order.
 SHARED = 0.75
 ANSWER_SHARED = 0.5
