@@ -1,10 +1,11 @@
-"""Removal of passages that stand earlier in the corpus.
+"""Removal of lines and passages that stand earlier in the corpus.
 
-Passages are pasted into the middle of lines and sentences, so a line here is any run of
-LINE_WORDS words, wherever it starts. Each text is winnowed: of every WINDOW neighbouring lines
-the one with the smallest hash becomes a fingerprint, so two texts that share
+Every line of a text with TEXT_LINE_WORDS words or more is a fingerprint, and its later copies
+are deleted. Passages are also pasted into the middle of lines and sentences, so any run of
+LINE_WORDS words counts as a line too, wherever it starts. Each text is winnowed: of every WINDOW
+neighbouring runs the one with the smallest hash becomes a fingerprint, so two texts that share
 LINE_WORDS + WINDOW - 1 words in a row share a fingerprint there. Fingerprints are joined to
-their first occurrence in the corpus, matches are extended word by word both ways, and the
+their first occurrence in the corpus, matching runs are extended word by word both ways, and the
 later copies are deleted.
 """
 
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promotally.llm.storage import read_table, written
-from promotally.llm.words import SPACE, row_groups, span_hashes, words_of
+from promotally.llm.words import SPACE, Words, row_groups, span_hashes, words_of
 
+# Shorter lines, such as headings and answers of a few words, recur without being copied.
+TEXT_LINE_WORDS = 5
 LINE_WORDS = 25
 WINDOW = 26
 _MARKS = "id bigint, doc_id bigint, lines array<struct<at: int, line: bigint>>, words binary"
@@ -45,6 +48,12 @@ def window_minima(lines: np.ndarray, full: np.ndarray) -> np.ndarray:
     return np.unique(at[full[:len(at)]])
 
 
+def text_lines(words: Words) -> np.ndarray:
+    """The first word of each line that has words, in all texts, and the number of words."""
+    breaks = np.searchsorted(words.start, np.flatnonzero(words.buffer == ord("\n")))
+    return np.unique(np.append(breaks, 0))
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's fingerprints, and two bytes of hash for each of its words."""
     for batch in batches:
@@ -55,10 +64,18 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = span_hashes(words.key, at, at + LINE_WORDS)
             last = np.repeat(words.first[1:], np.diff(words.first))[:count]
             chosen = window_minima(lines, at + LINE_WORDS + WINDOW - 1 <= last) if count >= WINDOW else at[:0]
+            edges = text_lines(words)
+            whole = np.flatnonzero(np.diff(edges) >= TEXT_LINE_WORDS)
+            # The lowest bit tells text lines from runs.
+            hashes = np.concatenate([lines[chosen] & ~np.uint64(1),
+                                     span_hashes(words.key, edges[whole], edges[whole + 1]) | np.uint64(1)])
+            chosen = np.concatenate([chosen, edges[whole]])
+            order = np.argsort(chosen, kind="stable")
+            chosen, hashes = chosen[order], hashes[order]
             ends = np.searchsorted(chosen, words.first)
             text = np.repeat(np.arange(rows.num_rows), np.diff(ends))
             structs = pa.StructArray.from_arrays(
-                [pa.array(chosen - words.first[text], pa.int32()), pa.array(lines[chosen].view(np.int64))], ["at", "line"])
+                [pa.array(chosen - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["at", "line"])
             short = (words.key >> np.uint64(48)).astype("<u2")
             near = pa.BinaryArray.from_buffers(pa.binary(), rows.num_rows, [
                 None, pa.py_buffer((2 * words.first).astype(np.int32)), pa.py_buffer(short.tobytes())])
@@ -75,7 +92,7 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _cut(schema: T.StructType):
-    """Texts with their repeated runs to texts without them."""
+    """Texts with their repeated runs and lines to texts without them."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_groups(batch, "text"):
@@ -83,6 +100,7 @@ def _cut(schema: T.StructType):
                 hit = np.flatnonzero(rows["runs"].is_valid().to_numpy(zero_copy_only=False))
                 words = words_of(rows["text"].take(pa.array(hit)), SPACE)
                 short = (words.key >> np.uint64(48)).astype("<u2")
+                edges = text_lines(words)
                 for n, row in enumerate(hit.tolist()):
                     first, last = words.first[n], words.first[n + 1]
                     gone = np.zeros(last - first, bool)
@@ -93,6 +111,9 @@ def _cut(schema: T.StructType):
                         start -= _agreeing(before[::-1], short[first:start][::-1])
                         end += _agreeing(after, short[end:last])
                         gone[start - first:end - first] = True
+                    for at in rows["whole"][row].as_py():
+                        end = edges[np.searchsorted(edges, first + at, "right")]
+                        gone[at:end - first] = True
                     edge = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
                     place = np.append(words.start[first:last], words.offsets[n + 1] - 1)
                     kept, at = [], words.offsets[n]
@@ -108,11 +129,12 @@ def _cut(schema: T.StructType):
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """documents without passages that stand earlier, and removed_words, the number of words deleted.
+    """documents without lines and passages that stand earlier, and removed_words, the number of words deleted.
 
     Earlier means in a smaller doc_id (null first), or before in the same text. Every repeated
+    line of TEXT_LINE_WORDS words or more is found, whatever stands around it, and every repeated
     run of LINE_WORDS + WINDOW - 1 words is found; of shorter ones those of LINE_WORDS or more
-    can be. A run's first occurrence stays. All rows and columns are kept; a text that repeats
+    can be. The first occurrence stays. All rows and columns are kept; a text that repeats
     an earlier one becomes empty, and null stays null. Rows equal in doc_id and text count as
     one document and stay alike. A column named removed_words is replaced.
     """
@@ -128,15 +150,17 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                                               F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select("line", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")),
                     "first-lines")
-    later = lines.join(first, "line") \
-        .where((F.col("id") != F.col("first_id")) | (F.col("at") >= F.col("first_at") + LINE_WORDS)) \
-        .select("id", "at", "first_id", "first_at").distinct()
+    is_text_line = F.col("line").bitwiseAND(F.lit(1)) == 1
+    later = written(lines.join(first, "line").withColumn("whole", is_text_line)
+                    .where((F.col("id") != F.col("first_id"))
+                           | (F.col("at") >= F.col("first_at") + F.when(F.col("whole"), 1).otherwise(LINE_WORDS)))
+                    .select("id", "at", "first_id", "first_at", "whole").distinct(), "later-lines")
     # Matches that continue each other form one run, so that only its ends need extending.
     order = W.partitionBy("id").orderBy("at")
     continues = (F.lag("first_id").over(order) == F.col("first_id")) \
         & (F.col("at") - F.lag("at").over(order) == F.col("first_at") - F.lag("first_at").over(order)) \
         & (F.col("at") - F.lag("at").over(order) <= LINE_WORDS)
-    runs = later.withColumn("new", F.when(continues, 0).otherwise(1)) \
+    runs = later.where("not whole").withColumn("new", F.when(continues, 0).otherwise(1)) \
         .withColumn("run", F.sum("new").over(order)).groupBy("id", "run") \
         .agg(F.min("at").alias("start"), F.max("at").alias("end"), F.min("first_id").alias("first_id"),
              F.min("first_at").alias("from"), F.max("first_at").alias("to"))
@@ -146,11 +170,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .select("id", F.struct(
             "start", "end", F.substring("words", 2 * (F.col("from") - reach) + 1, 2 * reach).alias("before"),
             F.substring("words", 2 * (F.col("to") + LINE_WORDS) + 1, F.lit(2 * WINDOW)).alias("after")).alias("run"))
-    found = around.groupBy("id").agg(F.collect_list("run").alias("runs"))
+    found = around.unionByName(later.where("whole").select("id", "at"), allowMissingColumns=True) \
+        .groupBy("id").agg(F.collect_list("run").alias("runs"), F.collect_list("at").alias("whole"))
     return documents.select(*names, identity.alias("id_")).join(found.withColumnRenamed("id", "id_"), "id_", "left") \
-        .select(*names, "runs").mapInArrow(_cut(schema), schema)
+        .select(*names, "runs", "whole").mapInArrow(_cut(schema), schema)
 
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without passages of earlier documents, and the number of words deleted."""
+    """Every document's text without lines and passages of earlier documents, and the number of words deleted."""
     return remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -31,6 +31,18 @@ def test_repeated_passages_go_and_all_else_stays(spark):
     assert len(found[7].text.split()) == 40
 
 
+def test_repeated_lines_go_whatever_stands_around_them(spark):
+    rng = random.Random(5)
+    line, short = _prose(rng, 9), "Two words"
+    own = [_prose(rng, n) for n in (30, 8, 12, 6, 40)]
+    texts = [f"{own[0]}\n{line}\n{short}", f"{line}\r\n{own[1]}", f"{own[2]}\n{short}\n {line} ", line,
+             f"{own[3]}\n{own[4]}\n{own[3]}", f"{line} {own[1]} more"]
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_passages(_frame(spark, texts)).collect()}
+    assert [found[i].text.strip() for i in range(6)] == [
+        texts[0], own[1], f"{own[2]}\n{short}", "", f"{own[3]}\n{own[4]}", texts[5]]
+    assert [found[i].removed_words for i in range(6)] == [0, 9, 9, 9, 6, 0]
+
+
 def test_simhash_groups_by_brute_force(spark):
     rng = random.Random(2)
     texts = [None, "", " \n", "One two"]
