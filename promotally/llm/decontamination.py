@@ -28,7 +28,9 @@ SKETCH = 72
 # Words in a passage of the decomposed matrix; searched passages begin at every STRIDE words.
 PASSAGE_WORDS = 32
 STRIDE = 8
-CLOSE = 0.6
+# Low enough that reworded items and short ones between two passages come close too; the word
+# checks reject the rest.
+CLOSE = 0.2
 # The share of an item's words, and of its last quarter, that a document must hold in order.
 SHARED = 0.75
 ANSWER_SHARED = 0.5
@@ -152,6 +154,9 @@ class Items:
             for i, word in enumerate(words.tolist()):
                 bits[word] = bits.get(word, 0) | 1 << i
             self.bits.append(bits)
+        # All items' words in order, and each item's distinct ones as places in them.
+        self.vocabulary = np.unique(key)
+        self.known = [np.unique(np.searchsorted(self.vocabulary, words), return_counts=True) for words in self.words]
         size = np.diff(first)
         # Passages are as long as the items they are compared with, in steps of STRIDE.
         self.steps = -(-size // STRIDE)
@@ -159,23 +164,30 @@ class Items:
         np.add.at(vectors, np.repeat(np.arange(len(ids)), size), terms[term])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
-    def _sharing(self, of: np.ndarray, item: np.ndarray, begin: np.ndarray, stop: np.ndarray, key: np.ndarray) -> np.ndarray:
+    def _sharing(self, of: np.ndarray, item: np.ndarray, begin: np.ndarray, stop: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Which candidates hold enough of their item's words in any order, and so might in the right one.
 
-        Candidates are sorted by item, a position in of.
+        Candidates are sorted by item, a position in of. word has the texts' words as places in
+        the vocabulary. Counting repeated words each time rejects most candidates without a
+        look at their words one by one.
         """
         kept = np.zeros(len(item), bool)
+        place = np.zeros(len(self.vocabulary) + 1, np.int16 if len(self.vocabulary) < 1 << 15 else np.int64)
+        total = np.zeros(len(word) + 1, np.int32)
         for n in np.unique(item).tolist():
-            words, times = np.unique(self.words[of[n]], return_counts=True)
+            words, times = self.known[of[n]]
+            place[words] = np.arange(1, len(words) + 1)
+            found = place.take(word)
+            np.cumsum(found > 0, out=total[1:])
             low, high = np.searchsorted(item, [n, n + 1])
-            at = begin[low:high, None] + np.arange((stop - begin)[low:high].max())
-            inside = at < stop[low:high, None]
-            found = key[np.minimum(at, len(key) - 1)]
-            place = np.minimum(np.searchsorted(words, found), len(words) - 1)
-            candidate, which = np.nonzero(inside & (words[place] == found))
-            present = np.zeros((high - low, len(words)), bool)
-            present[candidate, place[candidate, which]] = True
-            kept[low:high] = present @ times >= SHARED * times.sum()
+            likely = low + np.flatnonzero(total[stop[low:high]] - total[begin[low:high]] >= SHARED * times.sum())
+            if len(likely):
+                at = begin[likely, None] + np.arange((stop - begin)[likely].max())
+                inside = np.where(at < stop[likely, None], found[np.minimum(at, len(word) - 1)], 0)
+                present = np.zeros((len(likely), len(words) + 1), bool)
+                present[np.arange(len(likely))[:, None], inside] = True
+                kept[likely] = present[:, 1:] @ times >= SHARED * times.sum()
+            place[words] = 0
         return kept
 
     def leaks(self, texts: pa.Array) -> list[dict[int, tuple[float, float]]]:
@@ -186,6 +198,8 @@ class Items:
         if not len(starts):
             return out
         text = np.searchsorted(first, starts, "right") - 1
+        word = np.searchsorted(self.vocabulary, key)
+        word[np.append(self.vocabulary, np.uint64(0))[word] != key] = len(self.vocabulary)
         parts = _sums(self.terms, rows)
         passages = parts.copy()
         for steps in range(1, self.steps.max() + 1):
@@ -196,11 +210,11 @@ class Items:
             if not len(of):
                 continue
             length = np.sqrt(np.einsum("ij,ij->i", passages, passages))
-            near = passages @ self.vectors[of].T
-            at, item = np.nonzero((near > CLOSE * length[:, None]).T)[::-1]
+            near = self.vectors[of] @ passages.T
+            item, at = np.nonzero(near > CLOSE * length)
             begin = np.maximum(first[text[at]], starts[at] - STRIDE)
             stop = np.minimum(first[text[at] + 1], starts[at] + (steps + 2) * STRIDE)
-            kept = self._sharing(of, item, begin, stop, key)
+            kept = self._sharing(of, item, begin, stop, word)
             at, item, begin, stop = at[kept], item[kept], begin[kept], stop[kept]
             for a, n, b, e in zip(at.tolist(), item.tolist(), begin.tolist(), stop.tolist(), strict=True):
                 t, i = int(text[a]), int(of[n])
@@ -210,7 +224,7 @@ class Items:
                 matched = common_subsequence(self.bits[i], size, key[b:e].tolist())
                 answer = max(1, size // 4)
                 if matched.bit_count() >= SHARED * size and (matched >> size - answer).bit_count() >= ANSWER_SHARED * answer:
-                    cosine = float(near[a, n] / length[a])
+                    cosine = float(near[n, a] / length[a])
                     out[t][i] = cosine, matched.bit_count() / size
         return out
 

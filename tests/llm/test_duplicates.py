@@ -81,6 +81,20 @@ def test_leaks_are_found_whole_or_reworded(spark):
     assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == {(42, 0), (43, 1), (44, 2), (45, 3), (46, 2)}
 
 
+def test_leaks_between_passages_are_found(spark):
+    rng = random.Random(6)
+    words = [_prose(rng, 1) for _ in range(60)]
+    items, texts = [], []
+    for i in range(240):  # every fifth word of an item is changed, and items start at any place
+        item = rng.choices(words, k=rng.randint(15, 24))
+        items.append(" ".join(item))
+        item[1:-4:5] = ["changed"] * len(item[1:-4:5])
+        texts.append(" ".join(rng.choices(words, k=100 + i % 8) + item + rng.choices(words, k=100)))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.mark_leaks(_frame(spark, texts), benchmark).collect()
+    assert all(r.doc_id in [x.item_id for x in r.leaks] for r in found)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert line_dedup.remove_repeated_passages(empty).count() == 0
