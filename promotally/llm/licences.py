@@ -12,6 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from promotally.llm.storage import read_table
@@ -69,7 +70,7 @@ NOTICES = {
 }
 OTHER, UNKNOWN = "other", "unknown"
 # Every notice has one of these; paragraphs without them need no model.
-LEGAL = r"(?i)licen[cs]|copyright|all rights|permission|permitted|redistribut|public domain|reproduced"
+LEGAL = r"(?i)licen[cs]|copyright|all\s+rights|permission|permitted|redistribut|public\s+domain|reproduced"
 # Rewordings made of each notice for training, and the share of words that they drop.
 REWORDINGS = 24
 DROPPED = 0.15
@@ -122,19 +123,39 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
     return model, float(least or 1.0)
 
 
+def _paragraphs(documents: DataFrame) -> DataFrame:
+    """Each line with a legal word, and each block of several lines between blank ones, joined, if it has one.
+
+    Lines carry their number while the text is cut into blocks. row and block tell which lines
+    stand together, and joined marks the blocks.
+    """
+    numbered = F.array_join(F.transform(F.split("text", r"\r?\n"), lambda line, i: F.concat(i.cast("string"), F.lit("\t"), line)), "\n")
+    blocks = F.split(numbered, r"\n\d+\t[^\p{L}\p{N}\n]*(?=\n|\z)")
+    lines = F.transform(F.filter(F.split("lines", "\n"), lambda line: line != ""), lambda line: F.struct(
+        F.substring_index(line, "\t", 1).cast("int").alias("paragraph"),
+        F.regexp_replace(line, r"^\d+\t", "").alias("text"), F.lit(False).alias("joined")))
+    whole = F.struct(F.col("lines")[0]["paragraph"].alias("paragraph"),
+                     F.array_join(F.col("lines")["text"], " ").alias("text"), F.lit(True).alias("joined"))
+    return documents.where(F.col("text").rlike(LEGAL)).withColumn("row", F.monotonically_increasing_id()) \
+        .select("doc_id", "row", F.posexplode(blocks).alias("block", "lines")).withColumn("lines", lines) \
+        .select("doc_id", "row", "block", F.inline(F.when(F.size("lines") > 1, F.concat("lines", F.array(whole)))
+                                                   .otherwise(F.col("lines")))) \
+        .where(F.col("text").rlike(LEGAL))
+
+
 def find_notices(documents: DataFrame) -> DataFrame:
     """Each paragraph with a licence notice: doc_id, paragraph, family, probability, resemblance and text.
 
-    Paragraphs are the lines of a text, counted from 0. resemblance is the share of word pairs
+    Paragraphs are the lines of a text, counted from 0. A notice wrapped over several lines is
+    found in their block between blank lines, which is then given joined, under its first line,
+    instead of its lines of unknown family. resemblance is the share of word pairs
     of the family's nearest notice. family is "unknown" where the model sees a licence but the
     checks do not confirm which. Null and empty texts have no notices, and repeated rows repeat theirs.
     """
     spark = documents.sparkSession
     model, least = train(spark)
     families = model.stages[0].labels
-    paragraphs = documents.where(F.col("text").rlike(LEGAL)) \
-        .select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text")) \
-        .where(F.col("text").rlike(LEGAL)).withColumn("words", words_in(F.col("text")))
+    paragraphs = _paragraphs(documents).withColumn("words", words_in(F.col("text")))
     # The few notices are constants, so they travel in the plan.
     known = F.create_map(*[c for family in families for c in (F.lit(family), F.array(*[
         F.array(*map(F.lit, pairs)) for pairs in _word_pairs(spark, family)]))])
@@ -145,9 +166,16 @@ def find_notices(documents: DataFrame) -> DataFrame:
     resemblance = F.array_max(F.transform(known[F.col("family")], lambda notice: F.size(
         F.array_intersect(notice, F.col("pairs"))) / F.size(notice)))
     sure = (F.col("probability") >= least) & (F.col("resemblance") >= RESEMBLANCE)
-    return judged.withColumn("resemblance", resemblance).select(
-        "doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"),
-        "probability", "resemblance", "text")
+    together = W.partitionBy("row", "block")
+    by_line = F.collect_set(F.when(F.col("sure") & ~F.col("joined"), F.col("family"))).over(together)
+    wrapped = F.col("joined") & F.col("sure") & ~F.array_contains("by_line", F.col("family"))
+    return judged.withColumn("resemblance", resemblance).withColumn("sure", sure) \
+        .select("doc_id", "row", "block", "paragraph", "joined", "sure", "family", "probability", "resemblance", "text") \
+        .withColumn("by_line", by_line).withColumn("wrapped", wrapped) \
+        .withColumn("in_wrapped", F.max("wrapped").over(together)) \
+        .where(F.col("wrapped") | ~F.col("joined") & (F.col("sure") | ~F.col("in_wrapped"))) \
+        .select("doc_id", "paragraph", F.when(F.col("sure"), F.col("family")).otherwise(UNKNOWN).alias("family"),
+                "probability", "resemblance", "text")
 
 
 def _word_pairs(spark: SparkSession, family: str) -> list[list[str]]:

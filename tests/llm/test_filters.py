@@ -44,6 +44,22 @@ def test_licence_notices(spark):
     assert found == {(0, 1, "mit"), (1, 0, "gpl"), (5, 1, "cc-by-nc"), (5, 2, "all-rights-reserved")}
 
 
+def test_wrapped_licence_notices(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software."""
+    texts = [f"# A tool\n#\n{gpl}\n#\n# More", f"The river runs.\r\n\r\n{mit}\n\nReleased under the MIT License.\nThe sea."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_notices(documents).collect())
+    assert found == [(0, 2, "gpl"), (1, 2, "mit"), (1, 8, "mit")]
+
+
 def test_url_parts_and_rules(spark):
     urls = ["HTTP://A.Net/x?q#f", "http://b.example.net/en/1", "http://example.com/de/?x", "https://x.org/fr/", "http://planet/x",
             "no url", None, "x://h?a/b", "http://good.com/1", "http://bad.com/1"]
