@@ -187,6 +187,13 @@ class Merger:
         for p in parts:
             yield ids[p[0]] if len(p) == 1 and p[0] in ids else [i for w in p for i in (ids[w] if isinstance(w, str) else [w])]
 
+    texts = encode
+
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has."""
+        found = list(self.encode(pieces))
+        return (np.fromiter((i for ids in found for i in ids), np.uint32), np.fromiter(map(len, found), np.int32, len(found)))
+
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """The texts of ids[ends[0]:ends[1]] and so on; bytes that are no UTF-8 become replacement characters."""
         size = self.size[ids]
@@ -205,7 +212,7 @@ def _merger(source) -> tuple[Merger, PieceCache]:
     if source.id not in _workers:
         _workers.clear()
         merger = Merger(source.value)
-        _workers[source.id] = merger, PieceCache(merger.encode)
+        _workers[source.id] = merger, PieceCache(merger)
     return _workers[source.id]
 
 
@@ -225,7 +232,7 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
         for batch in batches:
             for rows in row_groups(batch, text):
                 yield pa.RecordBatch.from_arrays([*(rows[f.name] for f in schema.fields[:-1]),
-                                                  id_lists(cache(rows[text].to_pylist()))], names=schema.names)
+                                                  id_lists(*cache(rows[text]))], names=schema.names)
 
     return df.mapInArrow(encode, schema)
 

@@ -34,8 +34,9 @@ CLOSE = 0.2
 # The share of an item's words, and of its last quarter, that a document must hold in order.
 SHARED = 0.75
 ANSWER_SHARED = 0.5
-# Items compared in one pass over the corpus.
+# Items compared in one pass over the corpus, and items multiplied with passages at a time.
 ITEMS_AT_ONCE = 5000
+BLOCK_ITEMS = 256
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,26 +207,26 @@ class Items:
             if steps > 1:  # passages grow by one part, as far as their text goes on
                 same = text[steps - 1:] == text[:len(text) - steps + 1]
                 passages[:len(same)] += parts[steps - 1:] * same[:, None]
-            of = np.flatnonzero(self.steps == steps)
-            if not len(of):
-                continue
-            length = np.sqrt(np.einsum("ij,ij->i", passages, passages))
-            near = self.vectors[of] @ passages.T
-            item, at = np.nonzero(near > CLOSE * length)
-            begin = np.maximum(first[text[at]], starts[at] - STRIDE)
-            stop = np.minimum(first[text[at] + 1], starts[at] + (steps + 2) * STRIDE)
-            kept = self._sharing(of, item, begin, stop, word)
-            at, item, begin, stop = at[kept], item[kept], begin[kept], stop[kept]
-            for a, n, b, e in zip(at.tolist(), item.tolist(), begin.tolist(), stop.tolist(), strict=True):
-                t, i = int(text[a]), int(of[n])
-                size = len(self.words[i])
-                if i in out[t]:
-                    continue
-                matched = common_subsequence(self.bits[i], size, key[b:e].tolist())
-                answer = max(1, size // 4)
-                if matched.bit_count() >= SHARED * size and (matched >> size - answer).bit_count() >= ANSWER_SHARED * answer:
-                    cosine = float(near[n, a] / length[a])
-                    out[t][i] = cosine, matched.bit_count() / size
+            as_long = np.flatnonzero(self.steps == steps)
+            length = np.sqrt(np.einsum("ij,ij->i", passages, passages)) if len(as_long) else None
+            for low in range(0, len(as_long), BLOCK_ITEMS):
+                of = as_long[low:low + BLOCK_ITEMS]
+                near = self.vectors[of] @ passages.T
+                item, at = np.nonzero(near > CLOSE * length)
+                begin = np.maximum(first[text[at]], starts[at] - STRIDE)
+                stop = np.minimum(first[text[at] + 1], starts[at] + (steps + 2) * STRIDE)
+                kept = self._sharing(of, item, begin, stop, word)
+                at, item, begin, stop = at[kept], item[kept], begin[kept], stop[kept]
+                for a, n, b, e in zip(at.tolist(), item.tolist(), begin.tolist(), stop.tolist(), strict=True):
+                    t, i = int(text[a]), int(of[n])
+                    size = len(self.words[i])
+                    if i in out[t]:
+                        continue
+                    matched = common_subsequence(self.bits[i], size, key[b:e].tolist())
+                    answer = max(1, size // 4)
+                    if matched.bit_count() >= SHARED * size and (matched >> size - answer).bit_count() >= ANSWER_SHARED * answer:
+                        cosine = float(near[n, a] / length[a])
+                        out[t][i] = cosine, matched.bit_count() / size
         return out
 
 

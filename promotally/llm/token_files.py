@@ -36,8 +36,8 @@ BLOCK = 128
 FITTING = 0.9
 # A page ends with the document that brings it to so many ids.
 PAGE_IDS = 1 << 18
-# Pieces of text whose ids a worker remembers; the library needs memory of its own beside them.
-KNOWN_PIECES = 400_000
+# Pieces of text that the library encodes as one text.
+JOINED_PIECES = 1_000
 PAGE_SCHEMA = "part int, first_id bigint, n_ids bigint, doc_ids array<bigint>, counts array<int>, data binary"
 
 
@@ -103,40 +103,58 @@ class _LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __call__(self, texts: list[str]) -> Iterator[list[int]]:
+        # The bytes of each token. In byte-level vocabularies a letter stands for a byte, but not in added tokens.
+        self.size = np.zeros(self.tokenizer.get_vocab_size() + 1, np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.size[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.size[i] = len(token.content.encode())
+
+    def texts(self, texts: list[str]) -> Iterator[list[int]]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield encoding.ids
 
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has.
+
+        The library gets many pieces as one text, since each text costs more than its words. The
+        tokens' lengths tell which piece they belong to.
+        """
+        joined = ["".join(pieces[i:i + JOINED_PIECES]) for i in range(0, len(pieces), JOINED_PIECES)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x, np.uint32) for x in self.texts(joined))])
+        ends = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+        after = np.searchsorted(np.cumsum(self.size[ids]), ends) + 1
+        return ids, np.diff(after, prepend=0).astype(np.int32)
+
 
 _workers: dict[int, PieceCache] = {}
 
 
 def _pages(source: TokenizerFile, end_id: int):
     """Partitions of documents in order to pages of their ids."""
-    end = np.uint32(end_id).tobytes()
-
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if source.id not in _workers:
             _workers.clear()
-            _workers[source.id] = PieceCache(_LibraryEncoder(source.value), KNOWN_PIECES)
+            _workers[source.id] = PieceCache(_LibraryEncoder(source.value))
         cache, part = _workers[source.id], TaskContext.get().partitionId()
         first, held, docs, encoded = 0, 0, [], []
 
         def page() -> pa.RecordBatch:
-            data = pack(np.frombuffer(b"".join(encoded), "<u4"))
             row = {"part": part, "first_id": first, "n_ids": held, "doc_ids": docs,
-                   "counts": [len(x) // 4 for x in encoded], "data": data}
+                   "counts": list(map(len, encoded)), "data": pack(np.concatenate(encoded))}
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
                 ("part", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()),
                 ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("data", pa.binary())]))
 
         for batch in batches:
             for rows in row_groups(batch, "text"):
-                for doc, tokens in zip(rows["doc_id"].to_pylist(), cache(rows["text"].to_pylist()), strict=True):
+                ids, counts = cache(rows["text"])
+                ends = np.cumsum(counts)
+                closed = np.split(np.insert(ids, ends, end_id), ends[:-1] + np.arange(1, len(ends)))
+                for doc, tokens in zip(rows["doc_id"].to_pylist(), closed, strict=True):
                     docs.append(doc)
-                    encoded.append(tokens + end)
-                    held += len(encoded[-1]) // 4
+                    encoded.append(tokens)
+                    held += len(tokens)
                     if held >= PAGE_IDS:
                         yield page()
                         first, held, docs, encoded = first + held, 0, [], []

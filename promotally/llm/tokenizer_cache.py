@@ -1,27 +1,27 @@
 """Encoding of whole texts through a cache of the pieces between single spaces or line ends.
 
-Byte-level tokenizers with the usual split pattern attach a space to the word behind it, so a
-text whose spaces and line ends all stand alone between visible characters can be cut in front
-of each, and every piece has the same ids wherever it stands. Most pieces recur, so only the
-new ones are encoded. A text with any other white space is encoded whole.
+Byte-level tokenizers with the usual split pattern attach a space to the word behind it, so a text
+can be cut in front of every space or line end that stands alone between visible characters, and
+every piece has the same ids wherever it stands. Most pieces recur, so only the new ones are
+encoded. Pieces are told apart by a 64-bit hash and kept in arrays, some 30 bytes each.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# Pieces held at once by a Python worker, some 250 bytes each; a full cache starts anew.
-CACHED_PIECES = 750_000
-# New pieces given to the encoder at a time.
-LEARNED_AT_ONCE = 5_000
-# Marks the piece at the start of a text, before which no space stands. No piece holds a space.
-FIRST = " "
+from promotally.llm.words import SPACE, closed_texts, span_hashes
+
+# Pieces held at once by a Python worker; of a full cache only those in use stay.
+CACHED_PIECES = 1_000_000
+BREAKS = np.isin(np.arange(256), [ord(" "), ord("\n")])
 
 
 def default_tokenizer() -> str:
@@ -42,45 +42,99 @@ class TokenizerFile:
         return self._shared.value
 
 
+class Encoder(Protocol):
+    def texts(self, texts: list[str]) -> Iterable[list[int]]:
+        """The ids of each text."""
+
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has. Their ids are the same if they are joined."""
+
+
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from first on, count of them, for each pair in turn."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _odd_space(letter: str) -> bool:
+    """White space that the cuts, which look at single bytes, take for a visible character."""
+    return letter.isspace() and letter not in " \t\n\v\f\r"
+
+
 class PieceCache:
-    """Ids of texts, as 32-bit integers, by an encoder of lists of texts."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = CACHED_PIECES):
-        self.encode, self.limit = encode, limit
-        self.known: dict[str, bytes | None] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Cache new pieces; None stands for one that has other white space or nothing in it."""
-        self.known.update(dict.fromkeys(pieces))
-        for at in range(0, len(pieces), LEARNED_AT_ONCE):
-            # A piece that opens a text or a line has no space before it.
-            texts = {p: p[1:] if p[:1] == FIRST else p if p[:1] == "\n" else " " + p for p in pieces[at:at + LEARNED_AT_ONCE]}
-            whole = [p for p, text in texts.items() if len(text.split()) == 1 and text[-1:].strip()
-                     and (text[0] in " \n" and text[1:2].strip() or text[0].strip())]
-            self.known.update(zip(whole, (array("I", ids).tobytes() for ids in self.encode([texts[p] for p in whole])),
-                                  strict=True))
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null or empty text has none."""
-        split = [text.replace("\n", " \n").split(" ") if text else [] for text in texts]
-        for pieces in split:
-            if pieces:
-                pieces[0] = FIRST + pieces[0]
-        seen = set().union(*split)
-        new = seen - self.known.keys()
-        if len(self.known) + len(new) > self.limit:  # only what is in use now stays
-            self.known = {p: self.known[p] for p in seen - new}
-        self._learn(list(new))
-        out = []
-        for text, pieces in zip(texts, split, strict=True):
-            try:
-                out.append(b"".join(map(self.known.__getitem__, pieces)))
-            except TypeError:  # a None among them
-                out.append(array("I", next(iter(self.encode([text])))).tobytes())
-        return out
-
-
-def id_lists(encoded: list[bytes]) -> pa.Array:
+    """Ids of texts by an encoder that sees every different piece once."""
+
+    def __init__(self, encoder: Encoder, limit: int = CACHED_PIECES):
+        self.encoder, self.limit = encoder, limit
+        # Sorted hashes of the known pieces, and where each one's ids stand; a count of -1 marks one with odd edges.
+        self.keys, self.first, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _keep(self, kept: np.ndarray) -> None:
+        """Forget all other pieces."""
+        self.keys, first, self.count = self.keys[kept], self.first[kept], self.count[kept]
+        size = np.maximum(self.count, 0)
+        self.ids, self.first = self.ids[ranges(first, size)], np.cumsum(size, dtype=np.int64) - size
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        """Cache new pieces, whose hashes are sorted."""
+        count, found = np.zeros(len(pieces), np.int32), [np.zeros(0, np.uint32)]
+        joined, alone = [], []
+        for i, p in enumerate(pieces):
+            if p and (_odd_space(p[-1]) or p[0] in " \n" and _odd_space(p[1:2])):
+                count[i] = -1
+            elif p and p[0] in " \n" and not p[1:2].isspace() and not p[-1].isspace():
+                joined.append(i)
+            else:  # the start or the end of a text
+                alone.append(i)
+        ids, count[joined] = self.encoder.pieces([pieces[i] for i in joined])
+        found.append(ids)
+        for i, of_text in zip(alone, self.encoder.texts([pieces[i] for i in alone]), strict=True):
+            count[i] = len(of_text)
+            found.append(np.array(of_text, np.uint32))
+        order, size = np.array(joined + alone, np.int64), np.maximum(count, 0)
+        first = np.zeros(len(pieces), np.int64)
+        first[order] = len(self.ids) + np.cumsum(size[order]) - size[order]
+        self.ids = np.concatenate([self.ids, *found])
+        keys = np.concatenate([self.keys, keys])
+        by_key = np.argsort(keys, kind="stable")
+        self.keys = keys[by_key]
+        self.first, self.count = np.concatenate([self.first, first])[by_key], np.concatenate([self.count, count])[by_key]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has; a null or empty text has none."""
+        buffer, offsets = closed_texts(texts)
+        space, starts = SPACE[buffer], np.zeros(len(buffer) + 1, bool)
+        starts[1:-2] = BREAKS[buffer[1:-1]] & ~space[:-2] & ~space[2:]
+        starts[offsets] = True
+        start = np.flatnonzero(starts)
+        first = np.searchsorted(start, offsets)
+        end = start[1:].copy()
+        end[first[1:] - 1] -= 1  # the line end that closes each text
+        start = start[:-1]
+        keys, at, of = np.unique(span_hashes(buffer, start, end), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[place] == keys
+        known &= place < len(self.keys)
+        if len(self.keys) + np.count_nonzero(~known) > self.limit:
+            self._keep(place[known])
+        if not known.all():
+            new = at[~known]
+            self._learn(keys[~known], [buffer[a:b].tobytes().decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
+            place = np.searchsorted(self.keys, keys)
+        place = place[of]
+        count = self.count[place]
+        odd = np.unique(np.searchsorted(first, np.flatnonzero(count < 0), "right") - 1)
+        count = np.maximum(count, 0)
+        ids = self.ids[ranges(self.first[place], count)]
+        total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])[first]
+        if not len(odd):
+            return ids, np.diff(total)
+        parts = np.split(ids, total[1:-1])
+        for i, whole in zip(odd.tolist(), self.encoder.texts(pc.take(texts, pa.array(odd)).to_pylist()), strict=True):
+            parts[i] = np.array(whole, np.uint32)
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def id_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Arrow lists of 32-bit ids."""
-    ends = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids.view(np.int32)))

@@ -16,27 +16,38 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 GROUP_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
+# Spans are hashed in stretches of about so many values, which bounds the arrays beside them.
+_STRETCH = 1 << 19
 
 
-def _power(base: int, count: int) -> np.ndarray:
+def _powers(base: int, count: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2**64."""
-    if len(_powers[base]) < count:
-        steps = np.full(2 * count, base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:count]
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+_UP, _DOWN = _powers(_BASE, 2 * _STRETCH), _powers(pow(_BASE, -1, 1 << 64), 2 * _STRETCH + 1)
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of values[start:end] for each pair; equal spans hash alike wherever they stand."""
-    terms = values.astype(np.uint64) + np.uint64(1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(terms * _power(_BASE, len(values)), out=total[1:])
-    key = (total[end] - total[start]) * _power(pow(_BASE, -1, 1 << 64), len(values) + 1)[start]
-    key ^= key >> np.uint64(32)
-    key *= np.uint64(0xD6E8FEB86659FD93)
-    return key ^ key >> np.uint64(32)
+    """A 64-bit hash of values[start:end] for each pair; equal spans hash alike wherever they stand.
+
+    The pairs are in ascending order.
+    """
+    out, at = np.zeros(len(start), np.uint64), 0
+    while at < len(start):
+        base = start[at]
+        to = int(np.searchsorted(start, base + _STRETCH))
+        size = int(end[at:to].max() - base)
+        up, down = (_UP, _DOWN) if size <= 2 * _STRETCH else (_powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size + 1))
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum((values[base:base + size].astype(np.uint64) + np.uint64(1)) * up[:size], out=total[1:])
+        out[at:to] = (total[end[at:to] - base] - total[start[at:to] - base]) * down[start[at:to] - base]
+        at = to
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    return out ^ out >> np.uint64(32)
 
 
 class Words(NamedTuple):
@@ -50,17 +61,21 @@ class Words(NamedTuple):
     key: np.ndarray  # a hash of each word
 
 
-def words_of(texts: pa.Array, parting: np.ndarray) -> Words:
-    """The words of each text, parted by the bytes that parting marks; null counts as empty."""
+def closed_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each closed by a line end, and where each starts; null counts as empty."""
     closed = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", "\n")
     _, offsets, data = closed.buffers()
     offsets = np.frombuffer(offsets, np.int32)[closed.offset:closed.offset + len(closed) + 1].astype(np.int64)
-    buffer = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def words_of(texts: pa.Array, parting: np.ndarray) -> Words:
+    """The words of each text, parted by the bytes that parting marks; null counts as empty."""
+    buffer, offsets = closed_texts(texts)
     inside = np.zeros(len(buffer) + 1, bool)
     inside[1:] = ~parting[buffer]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    offsets = offsets - offsets[0]
     return Words(buffer, offsets, start, end, np.searchsorted(start, offsets), span_hashes(buffer, start, end))
 
 
