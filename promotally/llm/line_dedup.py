@@ -55,7 +55,7 @@ def text_lines(words: Words) -> np.ndarray:
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's fingerprints, and two bytes of hash for each of its words."""
+    """Each text's fingerprints, and four bytes of hash for each of its words."""
     for batch in batches:
         for rows in row_groups(batch, "text"):
             words = words_of(rows["text"], SPACE)
@@ -76,9 +76,9 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(np.arange(rows.num_rows), np.diff(ends))
             structs = pa.StructArray.from_arrays(
                 [pa.array(chosen - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["at", "line"])
-            short = (words.key >> np.uint64(48)).astype("<u2")
+            short = (words.key >> np.uint64(32)).astype("<u4")
             near = pa.BinaryArray.from_buffers(pa.binary(), rows.num_rows, [
-                None, pa.py_buffer((2 * words.first).astype(np.int32)), pa.py_buffer(short.tobytes())])
+                None, pa.py_buffer((4 * words.first).astype(np.int32)), pa.py_buffer(short.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [rows["id"], rows["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs), near],
                 names=["id", "doc_id", "lines", "words"])
@@ -99,15 +99,15 @@ def _cut(schema: T.StructType):
                 texts, removed = rows["text"].to_pylist(), [0] * rows.num_rows
                 hit = np.flatnonzero(rows["runs"].is_valid().to_numpy(zero_copy_only=False))
                 words = words_of(rows["text"].take(pa.array(hit)), SPACE)
-                short = (words.key >> np.uint64(48)).astype("<u2")
+                short = (words.key >> np.uint64(32)).astype("<u4")
                 edges = text_lines(words)
                 for n, row in enumerate(hit.tolist()):
                     first, last = words.first[n], words.first[n + 1]
                     gone = np.zeros(last - first, bool)
                     for run in rows["runs"][row].as_py():
                         start, end = first + run["start"], first + run["end"] + LINE_WORDS
-                        before = np.frombuffer(run["before"], "<u2")
-                        after = np.frombuffer(run["after"], "<u2")
+                        before = np.frombuffer(run["before"], "<u4")
+                        after = np.frombuffer(run["after"], "<u4")
                         start -= _agreeing(before[::-1], short[first:start][::-1])
                         end += _agreeing(after, short[end:last])
                         gone[start - first:end - first] = True
@@ -168,8 +168,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     reach = F.least(F.lit(WINDOW), F.col("from"))
     around = runs.join(marks.select(F.col("id").alias("first_id"), "words"), "first_id") \
         .select("id", F.struct(
-            "start", "end", F.substring("words", 2 * (F.col("from") - reach) + 1, 2 * reach).alias("before"),
-            F.substring("words", 2 * (F.col("to") + LINE_WORDS) + 1, F.lit(2 * WINDOW)).alias("after")).alias("run"))
+            "start", "end", F.substring("words", 4 * (F.col("from") - reach) + 1, 4 * reach).alias("before"),
+            F.substring("words", 4 * (F.col("to") + LINE_WORDS) + 1, F.lit(4 * WINDOW)).alias("after")).alias("run"))
     found = around.unionByName(later.where("whole").select("id", "at"), allowMissingColumns=True) \
         .groupBy("id").agg(F.collect_list("run").alias("runs"), F.collect_list("at").alias("whole"))
     return documents.select(*names, identity.alias("id_")).join(found.withColumnRenamed("id", "id_"), "id_", "left") \

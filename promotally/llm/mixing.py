@@ -21,7 +21,7 @@ from promotally.llm.storage import read_table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Stretches of the random order of documents, by the first bits of their hash.
-HASH_BITS = 16
+HASH_BITS = 12
 HASH_BUCKETS = 1 << HASH_BITS
 
 

@@ -145,7 +145,8 @@ def _differences(uses: DataFrame, groups: DataFrame) -> DataFrame:
     """
     rows = uses.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("place", "share", "least"))).alias("path")) \
         .groupBy("lang", "path").agg(F.count(F.lit(1)).alias("times"))
-    shared = rows.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path") \
+    # Dealt by the upper nodes, which are what rows share; Spark samples these to find the ranges.
+    shared = rows.repartitionByRange("lang", F.slice("path", 1, 3)).sortWithinPartitions("lang", "path") \
         .mapInArrow(_tree, "lang string, low bigint, high bigint, value bigint")
     ends = groups.select("lang", F.col("place").alias("high"), F.col("least").alias("other"))
     both = groups.join(ends, "lang").where("place <> high")

@@ -22,5 +22,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     stands directly on an aggregate.
     """
     path = work_path(df.sparkSession, "llm", f"{name}-{uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
