@@ -28,3 +28,13 @@ def parse_amount(text: Column) -> Column:
 def clean_amount(text: Column) -> Column:
     """parse_amount with null or unreadable text counted as 0; refunds stay negative."""
     return F.coalesce(parse_amount(text), F.lit(0).cast(MONEY))
+
+
+# An amount with commas between groups of three digits, such as '1,234.50'.
+_GROUPED = r"^-?\d{1,3}(,\d{3})+\.\d+\z"
+
+
+def parse_grouped_amount(text: Column) -> Column:
+    """Trimmed text with commas between thousands, as decimal(18,4); null for any other text."""
+    trimmed = trim_space(text)
+    return F.when(trimmed.rlike(_GROUPED), F.replace(trimmed, F.lit(","), F.lit("")).try_cast(MONEY))

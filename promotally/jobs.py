@@ -14,9 +14,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from promotally.functions.phones import canonical_digits, canonical_phone_key
-from promotally.plans import clusters, consolidation, insights, publish, qualification, regional, usage, weekly
+from promotally.plans import (archive, campaigns, clusters, consolidation, customers, insights, publish, qualification,
+                              regional, rewards, usage, weekly)
 from promotally.session import work_path
 from promotally.rules import DEFAULT_RULES
+from promotally.sources import sinks
 from promotally.sources.tables import RAW_SCHEMAS, read_cities, read_event_types, read_feeds, read_table, read_usage
 
 
@@ -68,6 +70,21 @@ def region_alias_resolution(spark: SparkSession, root: str) -> DataFrame:
     return consolidation.region_alias_resolution(masters(spark, root), read_cities(spark, root))
 
 
+def single_customer_view(spark: SparkSession, root: str) -> DataFrame:
+    return customers.single_customer_view(consolidation.stack_feeds(read_feeds(spark, root), canonical_phone_key),
+                                          read_cities(spark, root))
+
+
+def inferred_home_city(spark: SparkSession, root: str) -> DataFrame:
+    return customers.inferred_home_city(prepared_usage(spark, root), single_customer_view(spark, root),
+                                        read_cities(spark, root))
+
+
+def city_penetration(spark: SparkSession, root: str) -> DataFrame:
+    return customers.city_penetration(single_customer_view(spark, root), inferred_home_city(spark, root),
+                                      canonical_subscriber_details(spark, root), read_cities(spark, root))
+
+
 # Usage cleaning and audits
 
 def prepare_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +131,10 @@ def city_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     return usage.city_join_coverage(read_usage(spark, root), read_cities(spark, root))
 
 
+def overcharged_usage(spark: SparkSession, root: str) -> DataFrame:
+    return usage.overcharged_usage(prepared_usage(spark, root))
+
+
 # Qualification report
 
 def prepared_with_latest(spark: SparkSession, root: str) -> tuple[DataFrame, object]:
@@ -152,6 +173,36 @@ def qualification_report_summary(spark: SparkSession, root: str, report_date: da
                                                       report_date)
 
 
+def qualification_report_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The report of every run date, kept under its date; a rerun replaces only the run dates it knows."""
+    raw = read_usage(spark, root)
+    elected, runs = archive.report_runs(raw)
+    reports = archive.report_archive(raw, elected, runs, masters(spark, root))
+    return sinks.keep_by_date(reports, output_area(spark, "report_archive", root), "report_date",
+                              [f"{run.day:%Y%m%d}" for run in runs])
+
+
+# Rewards, once late and repeated usage is accounted for
+
+def late_qualifiers(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_usage(spark, root)
+    return rewards.late_qualifiers(rewards.distinct_lines(raw, usage.elect_time_pattern(raw)))
+
+
+def qualification_corrections(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_usage(spark, root)
+    return rewards.qualification_corrections(rewards.distinct_lines(raw, usage.elect_time_pattern(raw)))
+
+
+def reward_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of all weekly runs, kept by run date; repeating a run replaces its entries with the same ones."""
+    raw = read_usage(spark, root)
+    elected, runs = archive.report_runs(raw)
+    entries = rewards.reward_ledger(rewards.distinct_lines(raw, elected), runs)
+    return sinks.keep_by_date(entries, output_area(spark, "reward_ledger", root), "run_date",
+                              [f"{run.day:%Y%m%d}" for run in runs])
+
+
 # Weekly products
 
 def subscriber_details(spark: SparkSession, root: str) -> DataFrame:
@@ -267,6 +318,26 @@ def canonical_subscriber_details(spark: SparkSession, root: str) -> DataFrame:
                                      canonical_masters(spark, root))
 
 
+def promotion_effect(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.promotion_effect(canonical_subscriber_details(spark, root))
+
+
+def weekly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.weekly_revenue_bridge(canonical_subscriber_details(spark, root))
+
+
+def qualification_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.qualification_forecast(canonical_subscriber_details(spark, root))
+
+
+def campaign_holdout(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """The campaign's groups, kept under their week; a rerun replaces only that week's groups."""
+    groups = campaigns.campaign_holdout(canonical_subscriber_details(spark, root), read_cities(spark, root), seed=seed)
+    groups = groups.withColumn("week", groups["week_start"].cast("string")).checkpoint()
+    weeks = [r[0] for r in groups.select("week").distinct().collect()]
+    return sinks.keep_by_date(groups, output_area(spark, "campaign_groups", root), "week", weeks).drop("week")
+
+
 def top_spenders_weekly(spark: SparkSession, root: str) -> DataFrame:
     return insights.top_spenders_weekly(subscriber_details(spark, root))
 

@@ -54,7 +54,7 @@ def stack_feeds(feeds: dict[str, DataFrame], key_rule=phone_key) -> DataFrame:
         "first_name", "last_name", "date_of_birth", "cell_phone_text", "activation_text")
 
 
-def _master_order() -> Column:
+def master_order() -> Column:
     """Struct whose minimum is the master row: priority, newest activation, line number."""
     newest_first = F.coalesce(-F.unix_date(F.col("sim_activation_date")), F.lit(_NO_DATE))
     return F.struct(F.col("source_priority").alias("p"), newest_first.alias("d"),
@@ -64,7 +64,7 @@ def _master_order() -> Column:
 def choose_masters(stacked: DataFrame) -> DataFrame:
     """One row per cell_phone_number (null phones as one key) with the master's columns."""
     carried = [c for c in CONSOLIDATED_COLUMNS if c != "cell_phone_number"]
-    best = F.min(F.struct(_master_order().alias("o"), *[F.col(c) for c in carried]))
+    best = F.min(F.struct(master_order().alias("o"), *[F.col(c) for c in carried]))
     return stacked.groupBy("cell_phone_number").agg(best.alias("m")) \
         .select(*[F.col(f"m.{c}").alias(c) if c != "cell_phone_number" else F.col(c)
                   for c in CONSOLIDATED_COLUMNS])

@@ -451,14 +451,19 @@ def dormant_reactivations(prepared: DataFrame, canonical_master: DataFrame, rule
             "first_name", "last_name", "region", "source_system_name")
 
 
+def with_city_region(details: DataFrame, cities: DataFrame) -> DataFrame:
+    """details with region replaced by the lookup city it names, by name or alias, or Unknown."""
+    names = city_names(cities).groupBy("name_key").agg(F.min_by("city_name", "city_id").alias("_city"))
+    return details.join(names, fold(F.col("region")) == F.col("name_key"), "left") \
+        .withColumn("region", F.coalesce("_city", F.lit(UNKNOWN))).drop("_city", "name_key")
+
+
 def weekly_regional_opportunity(details: DataFrame, cities: DataFrame) -> DataFrame:
     """Per week and region: revenue per subscriber-week, rate, gap to the week's best region, qualifiers to close it.
 
     Regions are the lookup's cities, so that different spellings of one are pooled.
     """
-    names = city_names(cities).groupBy("name_key").agg(F.min_by("city_name", "city_id").alias("_city"))
-    rows = known_numbers(details).join(names, fold(F.col("region")) == F.col("name_key"), "left")
-    per_region = rows.groupBy("week_start", F.coalesce("_city", F.lit(UNKNOWN)).alias("region")).agg(
+    per_region = with_city_region(known_numbers(details), cities).groupBy("week_start", "region").agg(
         F.count(F.lit(1)).alias("subscriber_weeks"), F.sum("weekly_revenue").cast(MONEY).alias("revenue"),
         F.count_if(_qualifies()).alias("qualifying_weeks")) \
         .withColumn("qualification_rate", F.col("qualifying_weeks") * 100.0 / F.col("subscriber_weeks"))

@@ -173,12 +173,12 @@ def cluster_usage_table(spark: SparkSession, prepared: DataFrame, name: str, pat
     """Write cleaned usage partitioned by event date, each file with few cities and sorted by number.
 
     A lookup by date reads one partition, by city the files whose range has it, and by number
-    the matching stretch of each file. Spark sizes the ranges by the data, so the number of
-    files follows it.
+    the matching stretch of each file; files and stretches whose Bloom filter lacks the number are
+    skipped. Spark sizes the ranges by the data, so the number of files follows it.
     """
     rows = prepared.withColumn("event_date", F.to_date("usage_event_date_time")) \
         .repartitionByRange("event_date", "usage_event_city_id", "msisdn").sortWithinPartitions("event_date", "msisdn")
-    sinks.write_named_table(rows, name, path, partition_by=["event_date"])
+    sinks.write_named_table(rows, name, path, partition_by=["event_date"], looked_up_by="msisdn")
     return spark.table(name).select(*PREPARED_COLUMNS, "event_date")
 
 

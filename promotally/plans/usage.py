@@ -13,10 +13,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotally.functions.amounts import MONEY, clean_amount, parse_amount
+from promotally.functions.amounts import clean_amount, parse_amount, trim_space
 from promotally.functions.phones import canonical_digits, digits_only, numeric_key
 from promotally.functions.times import (candidate_times, micros_between, parse_time_elected,
                                         parse_time_per_row, week_start)
+from promotally.operators.quantiles import exact_quantile
 from promotally.rules import TIME_PATTERNS
 from promotally.sources.tables import USAGE_LINE_COLUMNS
 
@@ -184,12 +185,6 @@ def rejected_usage_rows(usage: DataFrame, cities: DataFrame, types: DataFrame) -
         .select(*PREPARED_COLUMNS, "reasons")
 
 
-def rejection_counts(rejected: DataFrame) -> DataFrame:
-    """Rejected rows per reason code."""
-    return rejected.select(F.explode("reasons").alias("reason")).groupBy("reason") \
-        .agg(F.count(F.lit(1)).alias("rows"))
-
-
 REASONS = ("bad_msisdn", "bad_time", "bad_revenue", "unknown_city", "unknown_type")
 
 
@@ -243,3 +238,19 @@ def city_join_coverage(usage: DataFrame, cities: DataFrame) -> DataFrame:
         F.count_if(F.col("_copies") > 1).alias("duplicate_lookup_ids"),
         F.count_if(in_lookup & ~in_usage & F.col("city_id").isNotNull()).alias("unused_lookup_ids"))
 
+
+def overcharged_usage(prepared: DataFrame, factor: float = 10) -> DataFrame:
+    """Charged rows whose unit price is more than factor times the median of their event type and billing unit.
+
+    Rows without a type, a positive amount and a positive, finite quantity have no unit price.
+    """
+    quantity, revenue = F.col("usage_event_billing_quantity"), F.col("usage_event_revenue").cast("double")
+    unit = F.coalesce(F.lower(trim_space(F.col("usage_event_billing_unit"))), F.lit("\0"))
+    charged = prepared.where((revenue > 0) & (quantity > 0) & (quantity < float("inf")) & F.col("usage_event_type_id").isNotNull()) \
+        .withColumn("_unit", unit).withColumn("_price", revenue / quantity)
+    keys = ["usage_event_type_id", "_unit"]
+    typical = exact_quantile(charged, keys, "_price", 0.5, width=0.01, name="typical_unit_price")
+    return charged.join(typical, keys).where(F.col("_price") > F.lit(factor) * F.col("typical_unit_price")).select(
+        "msisdn", "usage_event_date_time", "usage_event_type_id", "usage_event_billing_quantity",
+        "usage_event_billing_unit", "usage_event_revenue", "source_file", "loaded_at", "typical_unit_price",
+        (revenue - quantity * F.col("typical_unit_price")).alias("excess_revenue"))

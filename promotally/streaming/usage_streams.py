@@ -6,12 +6,12 @@ that is exactly-once across stops and restarts:
 
 - ingest: per-row cleaning into a Parquet file sink (the sink's log makes it exactly-once);
 - dedup: each batch is compared with the lines of the 14 days before, which is all it remembers;
-- weekly trends: each micro-batch adds its per-(week, msisdn) deltas to a table partitioned
-  by week and batch, then rewrites the weekly rows of the weeks it touched. Both writes
-  replace exactly their own partitions, so replaying a batch after a failure is harmless,
-  and events of any lateness still count;
-- qualification alerts: revenue per (msisdn, week) kept as sums per batch, with one alert the
-  first time it reaches the threshold.
+- weekly trends: each micro-batch adds its sums per (week, msisdn) to the running ones, then
+  rewrites the weekly rows of the weeks it touched. Every write replaces exactly the batch's own
+  partitions, so replaying a batch after a failure is harmless, and events of any lateness
+  still count;
+- qualification alerts: running revenue per (msisdn, week), with one alert the first time it
+  reaches the threshold.
 
 The jobs start a query and return it; callers wait with awaitTermination() or
 processAllAvailable(). With trigger(availableNow=True) a run processes everything that has
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,6 +109,69 @@ def read_kept_usage(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/kept").drop("batch_id")
 
 
+# Batches that may add to a week before its sums are merged into a total.
+ADDITIONS = 8
+
+
+class SubscriberWeekSums:
+    """Running sums per subscriber and week that micro-batches add to, in a table that survives replays.
+
+    A batch writes what it adds, in partitions of its own. When a week has had ADDITIONS of these since its
+    last total, the batch also writes a new total of the week, so the next batches read
+    that total and a few additions however long the stream has run. A batch reads only what
+    batches before it wrote; replaying one therefore repeats the same writes.
+    """
+
+    key = ["week_start", "msisdn"]
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, *merged: Column):
+        """columns declares the sums; merged has an aggregate for each that adds up its values."""
+        self.spark, self.path, self.merged = spark, path, merged
+        self.schema = f"week_start date, msisdn string, {columns}, batch_id bigint, is_total boolean"
+
+    def _rows(self, condition: Column) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).where(condition)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*self.merged)
+
+    def _save(self, rows: DataFrame, batch_id: int, is_total: bool) -> None:
+        sinks.write_parquet(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("is_total", F.lit(is_total)),
+                            self.path, ["week_start", "batch_id", "is_total"])
+
+    def _since_totals(self, weeks: list, batch_id: int) -> tuple[Column, dict]:
+        """What holds the sums of weeks after the batches before batch_id, and each week's additions among it.
+
+        Only partition values are read here, one row for each week and batch reaches the driver.
+        """
+        earlier = F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id)
+        totals = {r.week_start: r.last for r in self._rows(earlier & F.col("is_total"))
+                  .groupBy("week_start").agg(F.max("batch_id").alias("last")).collect()}
+        needed, additions = F.lit(False), F.lit(False)
+        for week in weeks:
+            own, last = earlier & (F.col("week_start") == F.lit(week)), totals.get(week, -1)
+            additions |= own & ~F.col("is_total") & (F.col("batch_id") > last)
+            needed |= own & F.col("is_total") & (F.col("batch_id") == last)
+        counts = {r.week_start: r.n for r in self._rows(additions).groupBy("week_start")
+                  .agg(F.count_distinct("batch_id").alias("n")).collect()}
+        return needed | additions, counts
+
+    def before(self, weeks: list, batch_id: int) -> DataFrame:
+        """The sums of weeks as the batches before batch_id left them; the table must exist unless batch_id is 0."""
+        return self._merge(self._rows(self._since_totals(weeks, batch_id)[0]))
+
+    def add(self, rows: DataFrame, batch_id: int) -> list:
+        """Add a batch's own sums. Returns the weeks that it touches."""
+        self._save(rows, batch_id, False)
+        own = (F.col("batch_id") == batch_id) & ~F.col("is_total")
+        weeks = [r[0] for r in self._rows(own).select("week_start").distinct().collect()]
+        needed, counts = self._since_totals(weeks, batch_id)
+        due = [week for week, n in counts.items() if n + 1 >= ADDITIONS]
+        if due:
+            self._save(self._merge(self._rows((needed | own) & F.col("week_start").isin(due))), batch_id, True)
+        return weeks
+
+
 def weekly_rows(subscriber_weeks: DataFrame, threshold: Decimal) -> DataFrame:
     """Weekly totals from (week_start, msisdn, revenue, events) rows, one per subscriber-week."""
     known = F.col("msisdn").isNotNull()
@@ -123,22 +186,17 @@ def start_weekly_trends(stream: DataFrame, state_root: str, checkpoint: str,
                         rules: Rules = DEFAULT_RULES, available_now: bool = True) -> StreamingQuery:
     """Maintain weekly subscribers, revenue, events and qualifiers as usage arrives.
 
-    state_root holds deltas/ (per batch and week) and weekly/ (one partition per week).
+    state_root holds sums/ (see SubscriberWeekSums) and weekly/ (one partition per week).
     """
-    spark = stream.sparkSession
-    deltas_path, weekly_path = f"{state_root}/deltas", f"{state_root}/weekly"
+    sums = SubscriberWeekSums(stream.sparkSession, f"{state_root}/sums", f"revenue {MONEY}, events bigint",
+                              F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("events").alias("events"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("week_start", "msisdn").agg(
-            F.sum("usage_event_revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("events")) \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        sinks.write_parquet(deltas, deltas_path, ["week_start", "batch_id"])
-        touched = [r[0] for r in batch.select("week_start").distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(deltas_path).where(F.col("week_start").isin(touched)) \
-            .groupBy("week_start", "msisdn").agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
-        sinks.write_parquet(weekly_rows(current, rules.threshold), weekly_path, ["week_start"])
+        weeks = sums.add(batch.groupBy("week_start", "msisdn").agg(
+            F.sum("usage_event_revenue").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("events")), batch_id)
+        if weeks:
+            sinks.write_parquet(weekly_rows(sums.before(weeks, batch_id + 1), rules.threshold),
+                                f"{state_root}/weekly", ["week_start"])
 
     return _start_batches(timed(prepare_usage_per_row(stream)), apply_batch, checkpoint, available_now)
 
@@ -156,24 +214,21 @@ def start_qualification_alerts(stream: DataFrame, output: str, checkpoint: str,
 
     Rows of one arrival time are added as one step. They are summed before anything else, so a
     number with a large share of all rows costs no more than others. output holds alerts/ and
-    sums/, the revenue of each subscriber-week per batch; a batch reads the sums of the weeks
-    it touches from the batches before it, and replaces only its own partitions, so a replay
-    emits nothing twice.
+    sums/ (see SubscriberWeekSums); a batch replaces only its own partitions, so a replay emits nothing twice.
     """
     spark = stream.sparkSession
     rows = timed(prepare_usage_per_row(stream)).where(F.col("msisdn").isNotNull()) \
         .select("msisdn", "week_start", "loaded_at", "usage_event_revenue")
     key = ["msisdn", "week_start"]
+    sums = SubscriberWeekSums(spark, f"{output}/sums", f"revenue {MONEY}, alerted boolean",
+                              F.sum("revenue").cast(MONEY).alias("revenue"), F.max("alerted").alias("alerted"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         steps = batch.groupBy(*key, "loaded_at").agg(F.sum("usage_event_revenue").cast(MONEY).alias("revenue")) \
             .withColumn("alerted", F.lit(False))
         if batch_id:
             weeks = [r[0] for r in batch.select("week_start").distinct().collect()]
-            before = spark.read.parquet(f"{output}/sums") \
-                .where(F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id)) \
-                .groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.max("alerted").alias("alerted"))
-            steps = steps.unionByName(before.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+            steps = steps.unionByName(sums.before(weeks, batch_id).withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
         order = Window.partitionBy(*key).orderBy(F.col("loaded_at").asc_nulls_first())
         running = steps.withColumn("total", F.sum("revenue").over(order).cast(MONEY)) \
             .withColumn("done", F.max("alerted").over(order))
@@ -181,10 +236,9 @@ def start_qualification_alerts(stream: DataFrame, output: str, checkpoint: str,
         alerts = reached.groupBy(*key).agg(F.min("loaded_at").alias("alert_loaded_at"),
                                            F.min_by("total", "loaded_at").alias("revenue_at_alert"))
         sinks.write_partition(alerts, f"{output}/alerts", "batch_id", str(batch_id))
-        sums = steps.where(F.col("loaded_at").isNotNull()).groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+        news = steps.where(F.col("loaded_at").isNotNull()).groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
         own = spark.read.schema(alerts.schema).parquet(f"{output}/alerts/batch_id={batch_id}").select(*key, F.lit(True).alias("alerted"))
-        sinks.write_parquet(sums.join(own, key, "left").na.fill(False, ["alerted"])
-                            .withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{output}/sums", ["week_start", "batch_id"])
+        sums.add(news.join(own, key, "left").na.fill(False, ["alerted"]), batch_id)
 
     return _start_batches(rows, apply_batch, checkpoint, available_now)
 

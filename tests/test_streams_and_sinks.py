@@ -91,7 +91,8 @@ def test_alert_comes_once_at_the_arrival_that_reaches_the_threshold(spark, scrat
 
 
 def test_csv_export_reads_back_equal(spark, scratch):
-    df = spark.createDataFrame([(" padded ", 1), ("a,\"b\"", 2), (None, 3), ("end  ", None)], "name string, n int")
+    df = spark.createDataFrame([(" padded ", 1), ("a,\"b\"", 2), (None, 3), ("end  ", None), ("two\nlines", 5),
+                                ("a\rreturn", 6), ("both\r\n", 7)], "name string, n int")
     sinks.write_csv(df, f"{scratch}/csv")
     assert sorted(map(str, sinks.read_csv(spark, f"{scratch}/csv", df.schema).collect())) == sorted(map(str, df.collect()))
 
@@ -164,3 +165,63 @@ def test_dated_report_is_replaced_on_rerun(spark, scratch):
         publish.refresh_campaign(spark, root, f"{scratch}/out", report_date=dt.date(2025, 7, 21))
     reports = spark.read.parquet(f"{scratch}/out/qualification_reports")
     assert reports.where("report_date = '20250721'").count() == 2
+
+
+def test_alerts_start_with_a_batch_without_usable_rows(spark, scratch):
+    def line(number, amount, day):  # made-up rows
+        return (number, "1 7 2025 10:00", 1, 1, 1.0, "bytes", 1.0, "MB", amount, "f.csv", dt.datetime(2025, 7, day))
+
+    for part in ([line(None, "90,00", 2)], [line("27700000001", "31,00", 3)]):
+        spark.createDataFrame(part, USAGE_SCHEMA).write.mode("append").parquet(f"{scratch}/landing")
+        usage_streams.start_qualification_alerts(usage_streams.usage_stream(spark, f"{scratch}/landing"),
+                                                 f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    assert [r.msisdn for r in usage_streams.read_alerts(spark, f"{scratch}/out").collect()] == ["27700000001"]
+
+
+def test_running_sums_read_a_total_and_a_few_additions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(usage_streams, "ADDITIONS", 3)
+    sums = usage_streams.SubscriberWeekSums(spark, f"{scratch}/sums", "n bigint", F.sum("n").alias("n"))
+    first, second = dt.date(2025, 7, 7), dt.date(2025, 7, 14)
+
+    def held(weeks, batch_id):
+        return {(r.week_start, r.msisdn): r.n for r in sums.before(weeks, batch_id).collect()}
+
+    for batch in range(8):
+        rows = [(first, "a", 1)] + [(second, "b", 10)] * (batch == 2)
+        for _ in range(2):  # a batch that is replayed changes nothing
+            sums.add(spark.createDataFrame(rows, "week_start date, msisdn string, n bigint"), batch)
+    assert held([first, second], 8) == {(first, "a"): 8, (second, "b"): 10}
+    assert held([first], 4) == {(first, "a"): 4}
+    # Without everything before the total of batch 5, batch 8 still finds the same sums.
+    needed, counts = sums._since_totals([first], 8)
+    assert sums._rows(needed).agg(F.min("batch_id")).first()[0] == 5 and counts == {first: 2}
+
+
+def test_reload_replaces_a_file_whose_name_spark_escapes(spark, scratch):
+    for name in ("week 1.csv", "wk:1=a%b#'.csv"):
+        rows = spark.createDataFrame([r[:9] + (name, r[10]) for r in usage_rows()], USAGE_SCHEMA)
+        area = f"{scratch}/{len(name)}"
+        assert publish.incremental_usage_load(spark, rows, area, f"{area}-log").count() == len(usage_rows())
+        assert publish.incremental_usage_load(spark, rows.limit(0), area, f"{area}-log", [name]).count() == 0
+
+
+def _rows_scanned(df) -> int:
+    """Rows that the scan of a query handed on."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_lookup_by_number_skips_files_without_it(spark, scratch):
+    numbers = spark.range(0, 40_000, 2).selectExpr("cast(27700000000 + id as string) AS msisdn", "id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows the scan itself
+    try:
+        for name, by in (("numbers_plain", None), ("numbers_filtered", "msisdn")):
+            sinks.write_named_table(numbers.repartition(4), name, f"{scratch}/{name}", looked_up_by=by)
+        absent, present = (f"msisdn = '{27700000000 + n}'" for n in (20_001, 20_000))
+        # Both numbers lie inside every file's range of values, so only a Bloom filter can tell.
+        assert _rows_scanned(spark.table("numbers_plain").where(absent)) > 0
+        assert _rows_scanned(spark.table("numbers_filtered").where(absent)) < 20_000 / 2
+        assert 0 < _rows_scanned(spark.table("numbers_filtered").where(present)) < 20_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
