@@ -24,6 +24,9 @@ CERTAINTY = 1.645
 # Bounds of a prior's weight, counted in labelled pages.
 PRIOR_PAGES = (1.0, 1000.0)
 
+# Under these labels of a country's domain, as in co.uk, names are registered one label further down.
+SHARED_SUFFIX = r"(^|\.)(ac|co|com|edu|gov|net|org)\.[a-z]{2}\z"
+
 
 def host_of(url: Column) -> Column:
     """What follows the first :// up to a slash, question mark or hash, in lower case; else empty."""
@@ -72,8 +75,10 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     """
     hosts = outcomes.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(
         F.count("good").alias("pages"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-    hosts = written(hosts.withColumn("domain", F.substring_index("host", ".", -2))
-                    .withColumn("suffix", F.substring_index("host", ".", -1)), "hosts")
+    shared = F.col("host").rlike(SHARED_SUFFIX)
+    hosts = written(hosts.withColumns({
+        "domain": F.when(shared, F.substring_index("host", ".", -3)).otherwise(F.substring_index("host", ".", -2)),
+        "suffix": F.when(shared, F.substring_index("host", ".", -2)).otherwise(F.substring_index("host", ".", -1))}), "hosts")
     pages, good = hosts.agg(F.sum("pages"), F.sum("good")).first()
     everywhere = F.lit(float((good + 1) / (pages + 2)) if pages else 0.5)
     level = above = None

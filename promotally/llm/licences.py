@@ -22,25 +22,52 @@ NOTICES = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "This software is distributed under the terms of the Apache License 2.0."),
+        "This software is distributed under the terms of the Apache License 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Lizenziert unter der Apache-Lizenz, Version 2.0.",
+        "Distribué sous la licence Apache, version 2.0.",
+        "Publicado bajo la licencia Apache, versión 2.0."),
     "mit": (
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "SPDX-License-Identifier: MIT",
+        "Veröffentlicht unter der MIT-Lizenz.",
+        "Ce projet est distribué sous la licence MIT.",
+        "Publicado bajo la licencia MIT."),
     "bsd": (
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "Veröffentlicht unter der BSD-Lizenz."),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
-        "Licensed under the GPL version 2 or later."),
+        "Licensed under the GPL version 2 or later.",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Dieses Programm steht unter der GNU General Public License.",
+        "Ce programme est distribué sous la licence publique générale GNU."),
     "lgpl": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
-        "You can redistribute this library under the terms of the GNU Lesser General Public License."),
+        "You can redistribute this library under the terms of the GNU Lesser General Public License.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later"),
     "mpl-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0."),
+        "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0"),
+    "agpl": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "Licensed under the GNU Affero General Public License.",
+        "Licensed under the AGPL version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC"),
     "cc-by": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -56,6 +83,9 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain."),
     "all-rights-reserved": (
         "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
         "Copyright the authors. All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the publisher."),
     "other": (
@@ -66,17 +96,22 @@ NOTICES = {
         "The company holds the copyright and licenses its patents to others.",
         "A licensed plumber repaired the pipes in the public library.",
         "Reading the terms of use takes a long time and nobody does it.",
+        "Die Stadt vergab im letzten Jahr viele Lizenzen an Händler und Wirte.",
+        "La licence de pêche coûte cher et la ville la donne rarement.",
+        "El ayuntamiento dio una licencia de obras a los vecinos.",
         "The software was released last week under great pressure."),
 }
 OTHER, UNKNOWN = "other", "unknown"
 # Every notice has one of these; paragraphs without them need no model.
-LEGAL = r"(?i)licen[cs]|copyright|all\s+rights|permission|permitted|redistribut|public\s+domain|reproduced"
+LEGAL = (r"(?i)li[cz]en[csz]|copyright|all\s+rights|permission|permitted|redistribut|public\s+domain|reproduced"
+         r"|vorbehalten|droits\s+réservés|derechos\s+reservados")
 # Rewordings made of each notice for training, and the share of words that they drop.
 REWORDINGS = 24
 DROPPED = 0.15
 HASHED_TERMS = 1 << 14
-# The share of a notice's word pairs that a paragraph must have.
-RESEMBLANCE = 0.6
+# The share of a notice's word pairs that a paragraph must have to be of its family, and to be a notice at all.
+RESEMBLANCE = 0.7
+HINT = 0.2
 # How sure the model must be that a paragraph licenses anything at all.
 LICENSING = 0.8
 # The share of true notices that may fall below the least probability.
@@ -150,7 +185,8 @@ def find_notices(documents: DataFrame) -> DataFrame:
     found in their block between blank lines, which is then given joined, under its first line,
     instead of its lines of unknown family. resemblance is the share of word pairs
     of the family's nearest notice. family is "unknown" where the model sees a licence but the
-    checks do not confirm which. Null and empty texts have no notices, and repeated rows repeat theirs.
+    checks do not confirm which. Paragraphs that share hardly a word pair with the nearest notice are
+    none, whatever the model says. A very long line is one paragraph like others. Null and empty texts have no notices, and repeated rows repeat theirs.
     """
     spark = documents.sparkSession
     model, least = train(spark)
@@ -169,7 +205,7 @@ def find_notices(documents: DataFrame) -> DataFrame:
     together = W.partitionBy("row", "block")
     by_line = F.collect_set(F.when(F.col("sure") & ~F.col("joined"), F.col("family"))).over(together)
     wrapped = F.col("joined") & F.col("sure") & ~F.array_contains("by_line", F.col("family"))
-    return judged.withColumn("resemblance", resemblance).withColumn("sure", sure) \
+    return judged.withColumn("resemblance", resemblance).where(F.col("resemblance") >= HINT).withColumn("sure", sure) \
         .select("doc_id", "row", "block", "paragraph", "joined", "sure", "family", "probability", "resemblance", "text") \
         .withColumn("by_line", by_line).withColumn("wrapped", wrapped) \
         .withColumn("in_wrapped", F.max("wrapped").over(together)) \

@@ -44,6 +44,17 @@ def test_licence_notices(spark):
     assert found == {(0, 1, "mit"), (1, 0, "gpl"), (5, 1, "cc-by-nc"), (5, 2, "all-rights-reserved")}
 
 
+def test_licence_wordings_that_are_not_trained_on(spark):
+    notices = {"// SPDX-License-Identifier: MIT": "mit", "/* SPDX-License-Identifier: GPL-2.0-only */": "gpl",
+               "Dieses Projekt wurde unter der MIT-Lizenz veröffentlicht.": "mit", "(c) 2020 Acme. Alle Rechte vorbehalten.": "all-rights-reserved",
+               "The code is released under the ISC License": "isc", "This server is licensed under the GNU Affero General Public License": "agpl",
+               "Our data are licensed under CC BY 4.0": "cc-by", "SPDX-License-Identifier: Unheard-Of-7": "unknown"}
+    plain = ["He renewed his driving licence in spring.", "Die Lizenz zum Angeln gilt ein Jahr.", "With permission of his teacher he left early."]
+    documents = spark.createDataFrame(list(enumerate([*notices, *plain])), "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licences.find_notices(documents).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_wrapped_licence_notices(spark):
     gpl = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
@@ -80,6 +91,13 @@ def test_few_pages_lean_on_the_domain(spark):
     assert share["new.fine.com"] > 0.7 > 0.3 > share["new.spam.org"]
 
 
+def test_sites_under_a_shared_suffix_have_domains_of_their_own(spark):
+    rows = [(f"h{i}.fine.co.uk", 1) for i in range(30)] + [(f"h{i}.spam.co.uk", 0) for i in range(30)] + [("new.fine.co.uk", None),
+                                                                                                      ("new.spam.co.uk", None)]
+    share = {r.host: r.share for r in host_reputation.reputations(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert share["new.fine.co.uk"] > 0.7 > 0.3 > share["new.spam.co.uk"]
+
+
 def test_shards_are_even_and_repeatable(spark, scratch):
     rows = [(i, None if i % 7 == 0 else f"text {i}", i) for i in range(101)] + [(5, "text 5", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, shard int")
