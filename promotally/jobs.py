@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from promotally.functions.phones import canonical_digits, canonical_phone_key
-from promotally.plans import (archive, campaigns, clusters, consolidation, customers, insights, publish, qualification,
+from promotally.plans import (archive, campaigns, clusters, consolidation, customers, dashboard, insights, publish, qualification,
                               regional, rewards, usage, weekly)
 from promotally.session import work_path
 from promotally.rules import DEFAULT_RULES
@@ -390,6 +390,13 @@ def behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.behaviour_clusters(subscriber_details(spark, root))
 
 
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's figures, written as the table dashboard_cube."""
+    cube = dashboard.dashboard_cube(canonical_subscriber_details(spark, root), read_cities(spark, root))
+    sinks.write_named_table(cube, "dashboard_cube", output_area(spark, "dashboard_cube", root))
+    return spark.table("dashboard_cube")
+
+
 # Profiles and publishing
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -99,13 +99,17 @@ def completed_years(born: Column, as_of: Column) -> Column:
     return F.year(as_of) - F.year(born) - F.when(before_birthday, 1).otherwise(0)
 
 
-def age_profile(details: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Subscribers, weeks, revenue and rate per ten-year age band at as_of."""
+def age_band(as_of: date = DEFAULT_AS_OF) -> Column:
+    """The ten-year age band at as_of, such as '20-29'."""
     born, at = parse_day_month_year(F.col("date_of_birth")), F.lit(as_of)
     low = (F.floor(completed_years(born, at) / 10) * 10).cast("int")
-    band = F.when(born.isNull() | (born > at), F.lit("unknown")) \
+    return F.when(born.isNull() | (born > at), F.lit("unknown")) \
         .otherwise(F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))
-    return _profile(details, band, "age_band")
+
+
+def age_profile(details: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Subscribers, weeks, revenue and rate per ten-year age band at as_of."""
+    return _profile(details, age_band(as_of), "age_band")
 
 
 def completed_months(start: Column, as_of: Column) -> Column:
@@ -114,22 +118,30 @@ def completed_months(start: Column, as_of: Column) -> Column:
     return m - F.when(F.add_months(start, m) > as_of, 1).otherwise(0)
 
 
-def tenure_profile(details: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Subscribers, weeks, revenue and rate per band of months since SIM activation."""
+def tenure_band(as_of: date = DEFAULT_AS_OF) -> Column:
+    """The band of whole months from SIM activation to as_of."""
     start, at = F.col("sim_activation_date"), F.lit(as_of)
     months = completed_months(start, at)
-    band = F.when(start.isNull() | (start > at), F.lit("unknown")) \
+    return F.when(start.isNull() | (start > at), F.lit("unknown")) \
         .when(months < 6, F.lit("0-5")).when(months < 12, F.lit("6-11")) \
         .when(months < 24, F.lit("12-23")).otherwise(F.lit("24+"))
-    return _profile(details, band, "tenure_band")
 
 
-def usage_mix(details: DataFrame) -> DataFrame:
-    """Per week and behaviour (SMS-led, voice-led, equal, neither): weeks, revenue, qualifiers."""
+def tenure_profile(details: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Subscribers, weeks, revenue and rate per band of months since SIM activation."""
+    return _profile(details, tenure_band(as_of), "tenure_band")
+
+
+def behaviour() -> Column:
+    """Whether SMS or calls lead in a subscriber-week: sms_led, voice_led, equal or neither."""
     sms, voice = F.col("sms_events"), F.col("voice_events")
-    mix = F.when(sms > voice, F.lit("sms_led")).when(voice > sms, F.lit("voice_led")) \
+    return F.when(sms > voice, F.lit("sms_led")).when(voice > sms, F.lit("voice_led")) \
         .when(sms > 0, F.lit("equal")).otherwise(F.lit("neither"))
-    return known_numbers(details).groupBy("week_start", mix.alias("mix")).agg(
+
+
+def usage_mix(details: DataFrame) -> DataFrame:
+    """Per week and behaviour (SMS-led, voice-led, equal, neither): weeks, revenue, qualifiers."""
+    return known_numbers(details).groupBy("week_start", behaviour().alias("mix")).agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.sum("weekly_revenue").cast(MONEY).alias("revenue"),
         F.count_if(_qualifies()).alias("qualifiers"))

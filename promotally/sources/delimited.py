@@ -4,8 +4,8 @@ Files differ in separator (';' or ','), header spelling (case, quotes, a mis-dec
 byte-order mark) and sometimes arrive with every row packed into one field, or with a
 title line above the header. The reader:
 
-1. takes each file's first line from one distributed text scan (only file paths and
-   header lines reach the driver, one per file);
+1. reads the start of each file for its first line (only file paths and header lines reach
+   the driver, one per file);
 2. sniffs the separator from that line and groups files with the same header line, since
    one CSV scan matches columns by position and must not mix column orders;
 3. reads each group with one CSV scan, every column as text;
@@ -15,6 +15,8 @@ title line above the header. The reader:
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ BYTE_ORDER_MARKS = ("﻿", "ï»¿")
 # Marker of a header line: the phone column's name, in any case.
 HEADER_MARKER = "msisdn"
 
+# Files whose first lines are fetched at the same time.
+READ_AT_ONCE = 16
+
 
 def normalize_header(name: str) -> str:
     """Lower case, without byte-order marks, double quotes or surrounding spaces."""
@@ -40,18 +45,22 @@ def sniff_separator(first_line: str) -> str:
 
 
 def first_lines(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(file path, first line) of every file below folder, from one text scan."""
-    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
-        "value", F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"))
-    firsts = lines.where(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "position").alias("line"))
-    return [(r["path"], r["line"]) for r in firsts.collect()]
+    """(path, first line) of every file below folder that is not empty.
+
+    Each file's first line is fetched by a task of its own that stops after it, so only the start of a file is
+    read. Listing the files does not open them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    paths = [r.path for r in files.collect()]
+    with ThreadPool(READ_AT_ONCE) as pool:
+        lines = pool.map(lambda path: spark.read.text(path).first(), paths)
+    return [(path, line.value) for path, line in zip(paths, lines) if line]
 
 
 def source_name(path: F.Column) -> F.Column:
-    """The weekly file a line came in: the file's name, or the name of the '.csv' folder
-    holding it when the file was written as a folder of parts."""
+    """The weekly file a line came in, from its path as a URI: the file's name, or the name of the
+    '.csv' folder holding it when the file was written as a folder of parts."""
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
     return F.when(parent.endswith(".csv"), parent).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
 

@@ -207,3 +207,28 @@ def test_overcharged_rows_stand_out_from_their_type_and_unit(spark, tmp_path):
     found = jobs.overcharged_usage(spark, write_tables(spark, str(tmp_path), usage=lines)).collect()
     assert sorted((r.usage_event_revenue, r.typical_unit_price, r.excess_revenue) for r in found) == [
         (Decimal(21), 1.0, 20.0), (Decimal(26), 1.0, 25.0)]
+
+
+def test_dashboard_cube_equals_counting_each_combination(spark, data_dir):
+    from promotally.plans import dashboard, insights
+    from promotally.sources.tables import read_cities
+    root = f"{data_dir}/odd"
+    details = jobs.canonical_subscriber_details(spark, root)
+    filters = ["week_start", "region", "age_band", "tenure_band", "mix"]
+    rows = insights.with_city_region(details.where("msisdn <> ''"), read_cities(spark, root)).withColumns({
+        "age_band": insights.age_band(), "tenure_band": insights.tenure_band(), "mix": insights.behaviour()}).collect()
+    want = defaultdict(lambda: [set(), 0, Decimal(0), set(), 0])
+    for r in rows:
+        for choice in range(32):
+            cell = want[tuple(r[f] if choice >> i & 1 else None for i, f in enumerate(filters))]
+            cell[0].add(r.msisdn)
+            cell[1] += 1
+            cell[2] += r.weekly_revenue
+            cell[3] |= {r.msisdn} if r.is_qualifying else set()
+            cell[4] += r.is_qualifying
+    found = dashboard.dashboard_cube(details, read_cities(spark, root)).collect()
+    assert len(found) == len(want)
+    for r in found:
+        numbers, weeks_, revenue, qualifying, n = want[tuple(r[f] for f in filters)]
+        assert (r.subscribers, r.subscriber_weeks, r.revenue, r.qualifying_subscribers, r.qualifying_weeks) == \
+            (len(numbers), weeks_, revenue, len(qualifying), n)
