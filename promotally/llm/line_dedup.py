@@ -27,7 +27,7 @@ from promotally.llm.words import SPACE, Words, row_groups, span_hashes, words_of
 TEXT_LINE_WORDS = 5
 LINE_WORDS = 25
 WINDOW = 26
-_MARKS = "id bigint, doc_id bigint, lines array<struct<at: int, line: bigint>>, words binary"
+_MARKS = "id bigint, doc_id bigint, lines array<struct<at: int, line: bigint>>"
 
 
 def window_minima(lines: np.ndarray, full: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def text_lines(words: Words) -> np.ndarray:
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's fingerprints, and four bytes of hash for each of its words."""
+    """Each text's fingerprints."""
     for batch in batches:
         for rows in row_groups(batch, "text"):
             words = words_of(rows["text"], SPACE)
@@ -76,12 +76,23 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(np.arange(rows.num_rows), np.diff(ends))
             structs = pa.StructArray.from_arrays(
                 [pa.array(chosen - words.first[text], pa.int32()), pa.array(hashes.view(np.int64))], ["at", "line"])
-            short = (words.key >> np.uint64(32)).astype("<u4")
-            near = pa.BinaryArray.from_buffers(pa.binary(), rows.num_rows, [
-                None, pa.py_buffer((4 * words.first).astype(np.int32)), pa.py_buffer(short.tobytes())])
-            yield pa.RecordBatch.from_arrays(
-                [rows["id"], rows["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs), near],
-                names=["id", "doc_id", "lines", "words"])
+            yield pa.RecordBatch.from_arrays([rows["id"], rows["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)],
+                                             names=["id", "doc_id", "lines"])
+
+
+def _short(words: Words) -> np.ndarray:
+    """Four bytes of hash for each word, by which the ends of runs are compared."""
+    return (words.key >> np.uint64(32)).astype("<u4")
+
+
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words as their short hashes, one after the other."""
+    for batch in batches:
+        for rows in row_groups(batch, "text"):
+            words = words_of(rows["text"], SPACE)
+            hashes = pa.BinaryArray.from_buffers(pa.binary(), rows.num_rows, [
+                None, pa.py_buffer((4 * words.first).astype(np.int32)), pa.py_buffer(_short(words).tobytes())])
+            yield pa.RecordBatch.from_arrays([rows["id"], hashes], names=["first_id", "words"])
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -99,7 +110,7 @@ def _cut(schema: T.StructType):
                 texts, removed = rows["text"].to_pylist(), [0] * rows.num_rows
                 hit = np.flatnonzero(rows["runs"].is_valid().to_numpy(zero_copy_only=False))
                 words = words_of(rows["text"].take(pa.array(hit)), SPACE)
-                short = (words.key >> np.uint64(32)).astype("<u4")
+                short = _short(words)
                 edges = text_lines(words)
                 for n, row in enumerate(hit.tolist()):
                     first, last = words.first[n], words.first[n + 1]
@@ -142,8 +153,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                           + [T.StructField("removed_words", T.IntegerType())])
     names = [c for c in documents.columns if c != "removed_words"]
     identity = F.xxhash64("doc_id", "text")
-    marks = written(documents.select(identity.alias("id"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-                    .mapInArrow(_mark, _MARKS), "marks")
+    texts = documents.select(identity.alias("id"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    marks = written(texts.mapInArrow(_mark, _MARKS), "marks")
     lines = marks.select("id", "doc_id", F.inline("lines"))
     # A line's occurrences are first reduced where they stand, so a common line moves as a few rows.
     first = written(lines.groupBy("line").agg(F.min(F.struct("doc_id", "id", "at")).alias("first"),
@@ -166,7 +177,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
              F.min("first_at").alias("from"), F.max("first_at").alias("to"))
     # A run that went on for WINDOW more words would hold a further fingerprint.
     reach = F.least(F.lit(WINDOW), F.col("from"))
-    around = runs.join(marks.select(F.col("id").alias("first_id"), "words"), "first_id") \
+    # Hashing the words again costs less than keeping the hashes on disk between the passes.
+    around = runs.join(texts.select("id", "text").mapInArrow(_word_hashes, "first_id bigint, words binary"), "first_id") \
         .select("id", F.struct(
             "start", "end", F.substring("words", 4 * (F.col("from") - reach) + 1, 4 * reach).alias("before"),
             F.substring("words", 4 * (F.col("to") + LINE_WORDS) + 1, F.lit(4 * WINDOW)).alias("after")).alias("run"))
