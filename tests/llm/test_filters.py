@@ -133,6 +133,24 @@ def test_neighbours_against_brute_force(spark):
     assert found[100] == [i for i in range(101, 121)]
 
 
+def test_near_neighbours_are_found_in_few_buckets(spark):
+    rng = np.random.default_rng(8)
+    compared = []
+    for groups in (60, 400):  # groups of 25 vectors that lie close together
+        vectors = np.repeat(rng.standard_normal((groups, 16)), 25, axis=0) + 0.15 * rng.standard_normal((groups * 25, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+        asked = index.where("id % 20 = 0")
+        compared.append(cross_polytope.measured_setting(cross_polytope._packed(index), cross_polytope._packed(asked), 10).compared)
+        hits = total = 0
+        for r in cross_polytope.nearest_neighbours(index, asked, 10).groupBy("query_id").agg({"vec_id": "collect_set"}).collect():
+            score = vectors @ vectors[r[0]]
+            score[r[0]] = -np.inf
+            hits, total = hits + len(set(np.argsort(-score)[:10].tolist()) & set(r[1])), total + 10
+        assert total == groups * 25 // 20 * 10 and hits >= 0.9 * total
+    assert compared[1] < compared[0] < 0.5
+
+
 def test_fewer_candidates_than_asked(spark):
     few = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "id long, vector array<double>")
     assert cross_polytope.nearest_neighbours(few, few, 20).count() == 20
