@@ -145,7 +145,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Earlier means in a smaller doc_id (null first), or before in the same text. Every repeated
     line of TEXT_LINE_WORDS words or more is found, whatever stands around it, and every repeated
     run of LINE_WORDS + WINDOW - 1 words is found; of shorter ones those of LINE_WORDS or more
-    can be. The first occurrence stays. All rows and columns are kept; a text that repeats
+    can be. A run is compared with the first occurrence of its fingerprints. If that one is cut short or
+    reworded near an end, up to WINDOW - 1 words that only a later text has there too can stay on
+    that side. The first occurrence stays. A very long text is read whole. All rows and columns are kept; a text that repeats
     an earlier one becomes empty, and null stays null. Rows equal in doc_id and text count as
     one document and stay alike. A column named removed_words is replaced.
     """
