@@ -60,9 +60,9 @@ def first_lines(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 def source_name(path: F.Column) -> F.Column:
     """The weekly file a line came in, from its path as a URI: the file's name, or the name of the
     '.csv' folder holding it when the file was written as a folder of parts."""
-    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
-    return F.when(parent.endswith(".csv"), parent).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    name = F.when(parent.endswith(".csv"), parent).otherwise(F.substring_index(path, "/", -1))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _read_group(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
