@@ -2,7 +2,8 @@
 
 A quantile at position q * (n - 1) of a group's ascending order (interpolated linearly
 between the two neighbouring ranks) is found in two narrowing steps over one histogram of
-(group, bucket, value) counts, bucket being floor(value / width):
+(group, bucket, value) counts. The values of a bucket differ by less than a thousandth, so that buckets
+stay small whether a measure counts in thousandths or in millions:
 
 1. The bucket counts give, per group, the bucket that holds each wanted rank. Buckets are
    few, so the running count over them is cheap.
@@ -24,22 +25,31 @@ _GROUP = "_quantile_group"
 _MEASURE = "_measure"
 
 
-def _histogram(df: DataFrame, keys: list[str], values: dict[str, F.Column], width: float) -> DataFrame:
+# Buckets for each factor of e between two values.
+BUCKETS = 1024
+
+
+def _bucket(value: F.Column) -> F.Column:
+    """An ascending number for ascending values; 0 for 0. The smallest positive double has a logarithm above -746."""
+    size = F.floor((F.ln(F.abs(value)) + 746) * BUCKETS)
+    return F.coalesce(F.when(value < 0, -size).otherwise(size), F.lit(0))
+
+
+def _histogram(df: DataFrame, keys: list[str], values: dict[str, F.Column]) -> DataFrame:
     """Counts per (keys, measure, bucket, value) of the stacked measures, nulls ignored."""
     stacked = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(name).alias("m"), col.cast("double").alias("v")) for name, col in values.items()])).alias("_s"))
     data = stacked.select(*keys, F.col("_s.m").alias(_MEASURE), F.col("_s.v").alias("_v")) \
         .where(F.col("_v").isNotNull()) \
-        .withColumn("_b", F.floor(F.col("_v") / F.lit(width)).cast("bigint"))
+        .withColumn("_b", _bucket(F.col("_v")))
     return data.groupBy(*keys, _MEASURE, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
 
 
-def exact_quantiles(df: DataFrame, groups: list[str], values: dict[str, F.Column], q: float,
-                    width: float = 1.0) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: list[str], values: dict[str, F.Column], q: float) -> DataFrame:
     """Per group, the q-quantile of each named measure (a column per measure, as doubles)."""
     keys = list(groups) or [_GROUP]
     source = df if groups else df.withColumn(_GROUP, F.lit(0))
-    fine = _histogram(source, keys, values, width)
+    fine = _histogram(source, keys, values)
     part = keys + [_MEASURE]
 
     buckets = fine.groupBy(*part, "_b").agg(F.sum("_vc").alias("_c"))
@@ -70,7 +80,6 @@ def exact_quantiles(df: DataFrame, groups: list[str], values: dict[str, F.Column
     return result.drop(_GROUP) if not groups else result
 
 
-def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float,
-                   width: float = 1.0, name: str = "quantile") -> DataFrame:
+def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, name: str = "quantile") -> DataFrame:
     """Per group, the q-quantile of one column (nulls ignored) as a double column named name."""
-    return exact_quantiles(df, groups, {name: F.col(value)}, q, width)
+    return exact_quantiles(df, groups, {name: F.col(value)}, q)

@@ -14,7 +14,7 @@ from promotally.functions.amounts import clean_amount
 from promotally.functions.phones import canonical_digits, digits_only, numeric_key
 from promotally.functions.times import parse_day_month_year, parse_time, week_start
 from promotally.operators.measures import percent_rate, rank_desc
-from promotally.operators.quantiles import exact_quantile
+from promotally.operators.quantiles import _histogram, exact_quantile
 
 
 def _one(spark, column, value, schema="v string"):
@@ -91,3 +91,12 @@ def test_exact_quantile_matches_numpy(spark):
 def test_rank_with_gaps(spark):
     df = spark.createDataFrame([("a", 5), ("b", 3), ("c", 3), ("d", 3), ("e", 1)], "k string, v long")
     assert {r.k: r.rank for r in rank_desc(df, "v", "rank").collect()} == {"a": 1, "b": 2, "c": 2, "d": 2, "e": 5}
+
+
+def test_quantile_buckets_hold_few_values_at_any_scale(spark):
+    for scale in (1e-6, 1e6):
+        values = spark.range(1, 2_001).select(F.lit("a").alias("g"), (F.col("id") * scale).alias("v"))
+        buckets = _histogram(values, ["g"], {"v": F.col("v")}).groupBy("_b").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("low"))
+        assert buckets.agg(F.max("n")).first()[0] <= 3
+        lows = [r.low for r in buckets.orderBy("_b").collect()]
+        assert lows == sorted(lows)
