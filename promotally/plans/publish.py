@@ -198,14 +198,17 @@ def incremental_usage_load(spark: SparkSession, raw_usage: DataFrame, target: st
 
     Without explicit batches, loads every file not yet in the log, so a stopped load
     resumes where it ended. Loading a batch again replaces its rows, even if it has none
-    now. All files load in one partitioned write. Returns the table.
+    now. All files load in one partitioned write, for which each task gets a range of one or a few
+    files, so that it sorts few rows. Returns the table.
     """
     present = {r[0] for r in raw_usage.select("source_file").distinct().collect()}
     done = _logged_batches(spark, log)
     wanted = present - done if batches is None else set(batches)
     rows = usage.prepare_usage_per_row(raw_usage)
     if wanted & present:
-        sinks.write_parquet(rows.where(F.col("source_file").isin(sorted(wanted & present))), target, ["source_file"])
+        arrived = raw_usage.where(F.col("source_file").isin(sorted(wanted & present))) \
+            .repartitionByRange("source_file", "loaded_at")
+        sinks.write_parquet(usage.prepare_usage_per_row(arrived), target, ["source_file"])
     for batch in sorted(wanted - present):
         sinks.write_partition(rows.limit(0), target, "source_file", batch)
     if wanted:

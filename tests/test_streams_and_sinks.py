@@ -225,3 +225,11 @@ def test_lookup_by_number_skips_files_without_it(spark, scratch):
         assert 0 < _rows_scanned(spark.table("numbers_filtered").where(present)) < 20_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_load_gathers_each_file_before_it_is_written(spark, scratch):
+    lines = [r[:9] + (f"week_{n % 2}.csv", r[10]) for n, r in enumerate(usage_rows() * 8)]
+    rows = spark.createDataFrame(lines, USAGE_SCHEMA).repartition(8)
+    assert publish.incremental_usage_load(spark, rows, f"{scratch}/t", f"{scratch}/log").count() == len(lines)
+    # Two ranges of rows at most share a file's border, while each of the 8 tasks had rows of both files.
+    assert len(spark.read.parquet(f"{scratch}/t").inputFiles()) < 8
