@@ -219,19 +219,20 @@ def incremental_usage_load(spark: SparkSession, raw_usage: DataFrame, target: st
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: type, rows, nulls and exact distinct non-null values."""
+    """Per table and column: type, rows, nulls and exact distinct non-null values.
+
+    Each column is counted by its own values, so a task holds the values of one column only.
+    """
     profiles = []
     for table_name, df in tables.items():
-        fields = df.schema.fields
-        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                        *[F.count_if(F.col(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)],
-                        *[F.count_distinct(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)])
-        rows = F.array(*[F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                                  F.lit(f.dataType.simpleString()).alias("data_type"),
-                                  F.col("_rows").alias("row_count"), F.col(f"n{i}").alias("null_count"),
-                                  F.col(f"d{i}").alias("distinct_count"))
-                         for i, f in enumerate(fields)])
-        profiles.append(counts.select(F.inline(rows)))
+        for field in df.schema.fields:
+            values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            profiles.append(values.agg(
+                F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count")))
     result = profiles[0]
     for p in profiles[1:]:
         result = result.unionByName(p)

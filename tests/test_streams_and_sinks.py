@@ -233,3 +233,10 @@ def test_load_gathers_each_file_before_it_is_written(spark, scratch):
     assert publish.incremental_usage_load(spark, rows, f"{scratch}/t", f"{scratch}/log").count() == len(lines)
     # Two ranges of rows at most share a file's border, while each of the 8 tasks had rows of both files.
     assert len(spark.read.parquet(f"{scratch}/t").inputFiles()) < 8
+
+
+def test_columns_are_profiled_without_repeating_whole_rows(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", None), ("", 2), (None, 2)], "t string, n int")
+    profile = publish.column_profile({"made_up": rows})
+    assert "Expand" not in profile._jdf.queryExecution().toString()
+    assert sorted(tuple(r) for r in profile.collect()) == [("made_up", "n", "int", 4, 1, 2), ("made_up", "t", "string", 4, 1, 2)]
