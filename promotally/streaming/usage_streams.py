@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,27 +63,28 @@ def _start_batches(rows: DataFrame, apply_batch, checkpoint: str, available_now:
     return _trigger(writer, available_now).start()
 
 
-def first_arrivals(lines: DataFrame, remembered: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The lines to keep, and the latest arrival of every line within the horizon.
+def mark_arrivals(lines: DataFrame, remembered: DataFrame | None) -> DataFrame:
+    """The arrivals that are to be kept (is_kept) or remembered for later lines (is_latest).
 
     A line is dropped if an equal one, kept or not, arrived up to DEDUP_DAYS earlier. Copies
-    of one arrival time count once. remembered is the second result for the lines before.
+    of one arrival time count once. The latest arrival of every line is remembered for as many days;
+    remembered holds those of the lines before.
     """
-    key = list(USAGE_LINE_COLUMNS)
-    arrivals = lines.groupBy(*key, "loaded_at").agg(F.min("source_file").alias("source_file")) \
-        .withColumn("is_new", F.lit(True))
+    key, times = list(USAGE_LINE_COLUMNS), lines.select("loaded_at")
+    arrivals = lines.select(*key, "loaded_at", "source_file").distinct().withColumn("is_new", F.lit(True))
     if remembered is not None:
         arrivals = arrivals.unionByName(remembered.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-    before = F.max("loaded_at").over(Window.partitionBy(*key).orderBy("loaded_at", "is_new")
-                                     .rowsBetween(Window.unboundedPreceding, -1))
+        times = times.union(remembered.select("loaded_at"))
+    newest = times.agg(F.max("loaded_at")).first()[0]
     horizon = F.expr(f"INTERVAL {DEDUP_DAYS} DAYS")
-    kept = arrivals.withColumn("_before", before) \
-        .where(F.col("is_new") & (F.col("_before").isNull() | (F.col("_before") < F.col("loaded_at") - horizon)))
-    latest = arrivals.groupBy(*key).agg(F.max("loaded_at").alias("loaded_at"))
-    newest = latest.agg(F.max("loaded_at")).first()[0]
+    in_order = Window.partitionBy(*key).orderBy("loaded_at", "is_new", "source_file")
+    is_first, before = F.row_number().over(in_order) == 1, F.lag("loaded_at").over(in_order)
+    is_apart = F.col("loaded_at").isNotNull() & (before.isNull() | (before < F.col("loaded_at") - horizon))
+    is_last = F.lead(F.lit(True)).over(in_order).isNull()
     if newest is not None:
-        latest = latest.where(F.col("loaded_at") >= F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz") - horizon)
-    return kept.select(*lines.columns), latest
+        is_last &= F.coalesce(F.col("loaded_at") >= F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz") - horizon, F.lit(False))
+    return arrivals.select(*lines.columns, (F.col("is_new") & (is_first | is_apart)).alias("is_kept"),
+                           is_last.alias("is_latest")).where(F.col("is_kept") | F.col("is_latest"))
 
 
 def start_usage_dedup(stream: DataFrame, output: str, checkpoint: str,
@@ -97,9 +99,10 @@ def start_usage_dedup(stream: DataFrame, output: str, checkpoint: str,
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         before = spark.read.parquet(f"{output}/remembered-{(batch_id + 1) % 2}") if batch_id else None
-        kept, latest = first_arrivals(batch, before)
-        sinks.write_partition(kept, f"{output}/kept", "batch_id", str(batch_id))
-        sinks.write_parquet(latest, f"{output}/remembered-{batch_id % 2}")
+        marked = mark_arrivals(batch, before).persist(StorageLevel.DISK_ONLY)
+        sinks.write_partition(marked.where("is_kept").select(*batch.columns), f"{output}/kept", "batch_id", str(batch_id))
+        sinks.write_parquet(marked.where("is_latest").select(*USAGE_LINE_COLUMNS, "loaded_at"), f"{output}/remembered-{batch_id % 2}")
+        marked.unpersist()
 
     return _start_batches(stream, apply_batch, checkpoint, available_now)
 
