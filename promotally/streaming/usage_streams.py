@@ -228,12 +228,13 @@ def start_qualification_alerts(stream: DataFrame, output: str, checkpoint: str,
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         steps = batch.groupBy(*key, "loaded_at").agg(F.sum("usage_event_revenue").cast(MONEY).alias("revenue")) \
-            .withColumn("alerted", F.lit(False))
+            .withColumn("alerted", F.lit(False)).persist(StorageLevel.DISK_ONLY)
+        running = steps
         if batch_id:
-            weeks = [r[0] for r in batch.select("week_start").distinct().collect()]
-            steps = steps.unionByName(sums.before(weeks, batch_id).withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+            weeks = [r[0] for r in steps.select("week_start").distinct().collect()]
+            running = steps.unionByName(sums.before(weeks, batch_id).withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
         order = Window.partitionBy(*key).orderBy(F.col("loaded_at").asc_nulls_first())
-        running = steps.withColumn("total", F.sum("revenue").over(order).cast(MONEY)) \
+        running = running.withColumn("total", F.sum("revenue").over(order).cast(MONEY)) \
             .withColumn("done", F.max("alerted").over(order))
         reached = running.where(F.col("loaded_at").isNotNull() & ~F.col("done") & (F.col("total") >= F.lit(rules.threshold)))
         alerts = reached.groupBy(*key).agg(F.min("loaded_at").alias("alert_loaded_at"),
@@ -242,6 +243,7 @@ def start_qualification_alerts(stream: DataFrame, output: str, checkpoint: str,
         news = steps.where(F.col("loaded_at").isNotNull()).groupBy(*key).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
         own = spark.read.schema(alerts.schema).parquet(f"{output}/alerts/batch_id={batch_id}").select(*key, F.lit(True).alias("alerted"))
         sums.add(news.join(own, key, "left").na.fill(False, ["alerted"]), batch_id)
+        steps.unpersist()
 
     return _start_batches(rows, apply_batch, checkpoint, available_now)
 

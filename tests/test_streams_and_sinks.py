@@ -240,3 +240,18 @@ def test_columns_are_profiled_without_repeating_whole_rows(spark):
     profile = publish.column_profile({"made_up": rows})
     assert "Expand" not in profile._jdf.queryExecution().toString()
     assert sorted(tuple(r) for r in profile.collect()) == [("made_up", "n", "int", 4, 1, 2), ("made_up", "t", "string", 4, 1, 2)]
+
+
+def test_streams_read_a_batch_once_for_all_their_tables(spark, scratch):
+    spark.createDataFrame(usage_rows(), USAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    # Duplicates need the latest arrival time beforehand, which is a pass of its own.
+    for start, passes in ((usage_streams.start_usage_dedup, 2), (usage_streams.start_qualification_alerts, 1)):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(number, seen=seen):
+            seen.add(1)
+            return True
+
+        counted = usage_streams.usage_stream(spark, f"{scratch}/landing").where(F.udf(count, "boolean")("msisdn"))
+        start(counted, f"{scratch}/{passes}/out", f"{scratch}/{passes}/cp").awaitTermination()
+        assert 0 < seen.value <= passes * len(usage_rows())
